@@ -7,6 +7,8 @@ from cropmart.functions.numeric import (
     round_half_away,
     to_exact,
     round_half_even_int,
+    round_half_even,
+    mean_double,
 )
 from cropmart.functions.calendar import (
     parse_iso_date,
@@ -18,6 +20,6 @@ from cropmart.functions.keys import surrogate_key
 
 __all__ = [
     "clean_name", "exact_mean", "exact_avg", "round_half_away", "to_exact",
-    "round_half_even_int", "parse_iso_date", "month_start", "date_id",
+    "round_half_even_int", "round_half_even", "mean_double", "parse_iso_date", "month_start", "date_id",
     "month_index", "surrogate_key",
 ]

@@ -54,3 +54,33 @@ def exact_avg(col: Column | str, places: int) -> Column:
 def round_half_even_int(col: Column | str) -> Column:
     """Round to the nearest integer with halves to the even neighbour, as INT."""
     return F.bround(_c(col).cast("double"), 0).cast("int")
+
+
+def mean_double(col: Column | str) -> Column:
+    """Aggregate: unrounded mean of a decimal column as DOUBLE.
+
+    The sum is exact and the quotient is formed at 12 or more decimal
+    places before conversion, so the result is the correctly rounded
+    double of the true mean rather than a sum of float rounding errors.
+    """
+    c = _c(col)
+    return (F.sum(c) / F.count(c)).cast("double")
+
+
+def round_half_even(numerator: Column, denominator: Column, places: int) -> Column:
+    """Exactly round ``numerator / denominator`` to ``places``, halves to even.
+
+    Integral division gives the truncated quotient and the remainder decides
+    the rounding, so no intermediate rounding is involved.
+    """
+    scale = F.lit(10 ** places).cast("decimal(20,0)")
+    num = numerator.cast("decimal(38,6)") * scale
+    den = denominator.cast("decimal(38,0)")
+    t0 = F.call_function("div", num, den)
+    rem = F.abs(num - t0.cast("decimal(38,0)") * den)
+    step = (F.when(rem * 2 > den, F.lit(1))
+            .when((rem * 2 == den) & (F.abs(t0) % 2 == 1), F.lit(1))
+            .otherwise(F.lit(0)))
+    signed = t0 + F.when(num < 0, -step).otherwise(step)
+    exact = signed.cast("decimal(38,0)") / scale
+    return F.when(den != 0, exact.cast(f"decimal(18,{places})"))

@@ -60,14 +60,12 @@ def duck(sf_dir):
     return duck_for(sf_dir)
 
 
-def normalize(value, digits: int = 6):
-    """Make Spark and DuckDB values comparable: floats to fixed precision."""
+def normalize(value):
+    """Make Spark and DuckDB values comparable."""
     if value is None:
         return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return round(value, digits)
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, dt.datetime):
@@ -75,20 +73,33 @@ def normalize(value, digits: int = 6):
     return value
 
 
-def rows_of(rows, digits: int = 6):
-    return sorted((tuple(normalize(v, digits) for v in r) for r in rows),
-                  key=lambda t: tuple((x is None, str(x)) for x in t))
+def _sort_key(row):
+    return tuple((x is None, round(x, 4) if isinstance(x, float) else str(x)) for x in row)
 
 
-def assert_same(df, con, sql: str, digits: int = 6, drop: tuple[str, ...] = ()):
-    """The DataFrame and the SQL give the same bag of rows and the same columns."""
+def rows_of(rows):
+    return sorted((tuple(normalize(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(df, con, sql: str, drop: tuple[str, ...] = ()):
+    """The DataFrame and the SQL give the same bag of rows and the same columns.
+
+    Doubles are compared with a relative tolerance of 1e-9, since two
+    engines may sum floating-point values in different orders.
+    """
     cols = [c for c in df.columns if c not in drop]
-    got = rows_of(df.select(*cols).collect(), digits)
+    got = rows_of(df.select(*cols).collect())
     rel = con.sql(sql)
     assert [c for c in rel.columns if c not in drop] == cols
     want_rows = rel.fetchall()
     idx = [i for i, c in enumerate(rel.columns) if c not in drop]
-    want = rows_of([tuple(r[i] for i in idx) for r in want_rows], digits)
+    want = rows_of([tuple(r[i] for i in idx) for r in want_rows])
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert g == w
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), (g, w)
