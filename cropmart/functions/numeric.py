@@ -27,7 +27,7 @@ def round_half_away(numerator: Column, denominator: Column, places: int) -> Colu
     """
     scale = F.lit(10 ** places).cast("decimal(20,0)")
     scaled = numerator.cast("decimal(38,6)") * scale
-    den = denominator.cast("decimal(38,0)")
+    den = denominator.cast("decimal(38,6)")
     q = F.call_function("div", F.abs(scaled) * 2 + den, den * 2)
     signed = F.when(scaled < 0, -q).otherwise(q)
     exact = signed.cast("decimal(38,0)") / scale
@@ -75,7 +75,7 @@ def round_half_even(numerator: Column, denominator: Column, places: int) -> Colu
     """
     scale = F.lit(10 ** places).cast("decimal(20,0)")
     num = numerator.cast("decimal(38,6)") * scale
-    den = denominator.cast("decimal(38,0)")
+    den = denominator.cast("decimal(38,6)")
     t0 = F.call_function("div", num, den)
     rem = F.abs(num - t0.cast("decimal(38,0)") * den)
     step = (F.when(rem * 2 > den, F.lit(1))

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cropmart.operators import marts, staging, warehouse
+from cropmart.operators import dimensions, marts, staging, warehouse
 from cropmart.sources.tables import TableSource
 
 
@@ -69,3 +69,37 @@ class Warehouse:
     @cached_property
     def supply(self) -> DataFrame:
         return marts.supply_mart(self.fact)
+
+    # Star schema
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        """Calendar over the fact's date span.
+
+        Every staged price row reaches the fact, so the fact's dates are the
+        staged price dates; reading them there avoids building the joins.
+        """
+        return dimensions.date_dimension(self.staged_prices)
+
+    @cached_property
+    def dim_product_keyed(self) -> DataFrame:
+        return dimensions.product_keyed(self.source.catalog(), self.dim_product)
+
+    @cached_property
+    def dim_region(self) -> DataFrame:
+        return dimensions.region_dimension(self.source.regions(), self.staged_prices,
+                                           self.staged_weather, self.staged_production)
+
+    @cached_property
+    def fact_star(self) -> DataFrame:
+        return dimensions.star_fact(self.fact_unfilled, self.dim_product_keyed, self.dim_region)
+
+    @cached_property
+    def star_joined(self) -> DataFrame:
+        """Star rows through the ID-keyed fact and its dimensions."""
+        return dimensions.star_join(self.fact_star, self.dim_date, self.dim_product_keyed,
+                                    self.dim_region)
+
+    @cached_property
+    def star(self) -> DataFrame:
+        """Star rows read straight from the name-keyed fact (same rows, fewer joins)."""
+        return dimensions.star_rows(self.fact_unfilled, self.source.regions())
