@@ -31,3 +31,22 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return stored.select(*df.columns)
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
+                  partition_by: list[str] | None = None, options: dict | None = None) -> int:
+    """Write ``df`` as Parquet and return the number of rows written.
+
+    The count is an ``Observation`` gathered during the write itself, so no
+    second pass over the data is needed.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(obs.get["rows"])

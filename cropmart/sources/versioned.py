@@ -1,0 +1,52 @@
+"""A table stored as numbered, complete versions, for merges without a table format.
+
+Spark cannot overwrite a Parquet folder it is reading, and a Parquet
+overwrite is not atomic.  Each merge therefore writes the whole merged
+result to the next numbered folder; Spark's ``_SUCCESS`` marker makes a
+version visible only once every task has finished, so a job stopped midway
+leaves the previous version current and a rerun simply writes again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+_PREFIX = "version="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, n: int) -> str:
+        return f"{self.root}/{_PREFIX}{n:08d}"
+
+    def _complete(self, n: int) -> bool:
+        try:
+            self.spark.read.text(f"{self._path(n)}/_SUCCESS")
+            return True
+        except AnalysisException:
+            return False
+
+    def latest_version(self) -> int:
+        """The newest complete version (0 when there is none)."""
+        n = 0
+        while self._complete(n + 1):
+            n += 1
+        return n
+
+    def current(self) -> DataFrame | None:
+        n = self.latest_version()
+        return self.spark.read.parquet(self._path(n)) if n else None
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its number.
+
+        A half-written folder of an earlier stopped attempt at the same
+        number has no ``_SUCCESS`` marker and is replaced.
+        """
+        n = self.latest_version() + 1
+        df.write.mode("overwrite").parquet(self._path(n))
+        return n
