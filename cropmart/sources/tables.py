@@ -51,6 +51,27 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType | None = None
     return text.select(*cols)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None,
+           by: list[str] | None = None) -> DataFrame:
+    """Hash-spread ``df`` when its scan has fewer partitions than the cluster has cores.
+
+    A feed written as one large Parquet row group is read by a single task,
+    which would then clean, join and pre-aggregate every row alone.  Below
+    ``min_partitions`` (default: the session's parallelism) the rows are
+    hash-partitioned by ``by`` (default: all columns), which is deterministic
+    (a retried task rebuilds the same partitions); an arrival timestamp makes
+    a cheap, nearly unique key, so the spread is even whatever the skew of
+    products or regions.  A large feed already has
+    many splits and is returned untouched, so at scale this adds no shuffle.
+    Filters and column pruning still reach the scan through the repartition.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[df[c] for c in (by or df.columns)])
+
+
 @dataclass(frozen=True)
 class TableSource:
     """The named input tables under one folder, each read with its declared schema."""
@@ -64,15 +85,20 @@ class TableSource:
     def table(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.path(name), SCHEMAS.get(name))
 
+    def feed(self, name: str) -> DataFrame:
+        """A feed, spread over the cluster's cores when its scan yields too few tasks."""
+        df = self.table(name)
+        return spread(df, by=["received_at"] if "received_at" in df.columns else None)
+
     # Shorthands for the tables every job uses.
     def prices(self) -> DataFrame:
-        return self.table("crop_prices")
+        return self.feed("crop_prices")
 
     def weather(self) -> DataFrame:
-        return self.table("weather_readings")
+        return self.feed("weather_readings")
 
     def harvest(self) -> DataFrame:
-        return self.table("harvest_reports")
+        return self.feed("harvest_reports")
 
     def catalog(self) -> DataFrame:
         return self.table("crop_catalog")
