@@ -105,30 +105,48 @@ def rule_failures(spec: FeedSpec, period=PERIOD) -> dict[str, Column]:
     return rules
 
 
+def _stack(counts: DataFrame, spec: FeedSpec, checks: Sequence[str]) -> DataFrame:
+    """One (table_name, check_name, failed_rows) row per check column of ``counts``."""
+    stacked = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("failed_rows"))
+        for c in checks])).alias("r"))
+    return stacked.select(F.lit(spec.table_name).alias("table_name"), "r.check_name",
+                          F.col("r.failed_rows").alias("failed_rows"))
+
+
 def count_failures(typed: DataFrame, spec: FeedSpec, checks: Sequence[str],
                    product_names: DataFrame | None = None,
                    region_names: DataFrame | None = None, period=PERIOD) -> DataFrame:
-    """Failed-row counts of the requested checks of one feed as (table_name, check_name, failed_rows)."""
-    rows = typed
-    needs_lookup = any(c.endswith("_conformance") for c in checks)
-    if needs_lookup:
-        rows = with_conformance(rows, spec, product_names, region_names)
+    """Failed-row counts of the requested checks of one feed as (table_name, check_name, failed_rows).
+
+    Row rules alone need one global aggregate over the rows.  When duplicate
+    grains are requested too, the feed is read once: rows are first counted
+    per grain (with each row rule's failures), which Spark pre-aggregates
+    before the shuffle, and the conformance lookups and the totals then run
+    over one row per grain.  Conformance depends only on the names, which
+    are part of the grain, so each grain's flag applies to all its rows.
+    """
     rules = rule_failures(spec, period)
     row_checks = [c for c in checks if c in rules]
-    parts = []
-    if row_checks:
+    conformance = [c for c in row_checks if c.endswith("_conformance")]
+    plain = [c for c in row_checks if c not in conformance]
+    if "duplicate_grain" not in checks:
+        rows = typed
+        if conformance:
+            rows = with_conformance(rows, spec, product_names, region_names)
         counts = rows.agg(*[F.count_if(rules[c]).alias(c) for c in row_checks])
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("check_name"), F.col(c).alias("failed_rows"))
-            for c in row_checks])).alias("r"))
-        parts.append(stacked.select(F.lit(spec.table_name).alias("table_name"),
-                                    "r.check_name", F.col("r.failed_rows").cast("bigint").alias("failed_rows")))
-    if "duplicate_grain" in checks:
-        parts.append(duplicate_surplus(typed, spec))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return _stack(counts, spec, row_checks)
+    per_grain = typed.groupBy(*spec.grain).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.count_if(rules[c]).alias(c) for c in plain])
+    if conformance:
+        per_grain = with_conformance(per_grain, spec, product_names, region_names)
+    totals = per_grain.agg(
+        *[F.sum(c).alias(c) for c in plain],
+        *[F.sum(F.when(rules[c], F.col("__n")).otherwise(0)).alias(c) for c in conformance],
+        F.sum(F.col("__n") - 1).alias("duplicate_grain"))
+    wanted = row_checks + ["duplicate_grain"]
+    return _stack(totals.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in wanted]),
+                  spec, wanted)
 
 
 def duplicate_surplus(typed: DataFrame, spec: FeedSpec) -> DataFrame:

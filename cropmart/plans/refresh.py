@@ -14,7 +14,7 @@ from cropmart.operators.warehouse import FACT_COLUMNS
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.schemas import FEEDS
-from cropmart.sources.sinks import publish_view, write_counted
+from cropmart.sources.sinks import for_partitioned_write, publish_view, write_counted
 from cropmart.sources.versioned import VersionedTable
 
 REFRESH_SCHEMA = "layer string, table_name string, rows bigint"
@@ -60,8 +60,8 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
         fact = warehouse.build_fact(staged["stg_market_prices"], staged["stg_weather"],
                                     staged["stg_production"], stamp)
         fact_path = f"{root}/warehouse/fact_agri"
-        fact_rows = write_counted(fact.withColumn("year", F.year("date"))
-                                  .sortWithinPartitions("year", "date"),
+        fact_rows = write_counted(for_partitioned_write(fact.withColumn("year", F.year("date")),
+                                                        ["year"], ["date"]),
                                   fact_path, partition_by=["year"])
         report.append(("warehouse", "fact_agri", fact_rows))
         dim = warehouse.product_dimension(staged["stg_market_prices"], staged["stg_production"])

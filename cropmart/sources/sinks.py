@@ -11,19 +11,34 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def for_partitioned_write(df: DataFrame, partition_by: list[str],
+                          sort_within: list[str] | None = None) -> DataFrame:
+    """Arrange rows so that each task writes the files of few partition values.
+
+    Straight after a join every task holds every year, so a partitioned
+    write would create tasks x years small files.  The ``rebalance`` hint
+    shuffles by the partition columns and lets adaptive execution split a
+    heavy value (a year holding a third of the data) into advisory-size
+    tasks and merge light ones; sorting inside each task by ``sort_within``
+    keeps Parquet row-group statistics tight for the filtered columns.
+    """
+    out = df.hint("rebalance", *partition_by)
+    return out.sortWithinPartitions(*(partition_by + (sort_within or [])))
+
+
 def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   sort_within: list[str] | None = None) -> DataFrame:
     """Store ``df`` at ``path`` by full rebuild and return the stored table.
 
     The write replaces any earlier version.  With ``partition_by`` the table
     is split into one folder per value (for example the fact by year, so a
-    year filter prunes whole folders); ``sort_within`` orders rows inside
-    each task so that Parquet row-group statistics are tight for the
-    columns queries filter on.  No extra shuffle is added: each task writes
-    its own files, so the write scales with the number of tasks.
+    year filter prunes whole folders), written as :func:`for_partitioned_write`
+    arranges it.
     """
     out = df
-    if sort_within:
+    if partition_by:
+        out = for_partitioned_write(df, partition_by, sort_within)
+    elif sort_within:
         out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
     writer = out.write.mode("overwrite")
     if partition_by:
