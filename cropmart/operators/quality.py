@@ -182,3 +182,22 @@ def tag_rows(typed: DataFrame, spec: FeedSpec, product_names: DataFrame,
     for name in reversed(quarantine_order(spec)):
         reason = F.when(rules[name], F.lit(name)).otherwise(reason)
     return rows.withColumn("reason", reason).drop("__region_known", "__product_known")
+
+
+def name_spellings(raw: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """How raw name spellings collapse under cleaning: rows per raw and cleaned value.
+
+    Grouping by the raw text first keeps the work proportional to distinct
+    spellings; cleaning then runs once per spelling, not once per row.
+    """
+    from cropmart.functions import clean_name
+    parts = []
+    for col in columns:
+        per_raw = raw.groupBy(F.col(col).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(per_raw.select(F.lit(table_name).alias("table_name"),
+                                    F.lit(col).alias("column_name"), "raw_value",
+                                    clean_name("raw_value").alias("clean_value"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -91,6 +91,22 @@ def kpis(monthly: DataFrame, product: str | None = None, region: str | None = No
         F.coalesce(F.sum("record_count"), F.lit(0)).cast("bigint").alias("total_records"))
 
 
+def kpi_labels(kpi_row: DataFrame, currency: str = "KES") -> DataFrame:
+    """Headline figures as display text.
+
+    The mean price gets a currency prefix and two decimals, the harvest
+    total no decimals, the record count thousands separators only; a
+    missing mean shows ``N/A``.
+    """
+    price = F.when(F.col("avg_price").isNotNull(),
+                   F.concat(F.lit(f"{currency} "), F.format_number("avg_price", 2)))
+    return kpi_row.select(
+        F.coalesce(price, F.lit("N/A")).alias("avg_price_label"),
+        F.coalesce(F.format_number(F.col("total_quantity").cast("double"), 0),
+                   F.lit("N/A")).alias("total_harvest_label"),
+        F.format_number(F.col("total_records").cast("double"), 0).alias("records_label"))
+
+
 def price_trend(mart: DataFrame) -> DataFrame:
     """Mean monthly price per product across regions, by month start."""
     return (mart.where(~any_null("year", "month", "product_name"))

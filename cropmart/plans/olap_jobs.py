@@ -62,6 +62,11 @@ def rain_band_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return olap.rain_bands(Warehouse(spark, source_dir).star)
 
 
+def rain_band_impact_contiguous(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rainfall band impact with the gaps between bands closed: (0, 15], (15, 30], above 30."""
+    return olap.rain_bands(Warehouse(spark, source_dir).star, contiguous=True)
+
+
 def top_producing_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top harvest region per product and year, ties kept."""
     return olap.top_regions(Warehouse(spark, source_dir).star, 1)
@@ -159,6 +164,14 @@ SELECT product_name, region_name,
        count(*) AS days, {q.xmean('price', 2)} AS avg_price,
        {q.xmean('quantity', 0, scale=0)} AS avg_quantity
 FROM star WHERE rainfall IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2, 3"""
+RAIN_BAND_IMPACT_CONTIGUOUS_SQL = f"""{q.WITH_STAR}
+SELECT product_name, region_name,
+       CASE WHEN rainfall = 0 THEN 'Dry' WHEN rainfall > 0 AND rainfall <= 15 THEN 'Light Rain'
+            WHEN rainfall > 15 AND rainfall <= 30 THEN 'Moderate Rain' ELSE 'Heavy Rain' END
+         AS rain_category,
+       count(*) AS days, {q.xmean('price', 2)} AS avg_price,
+       {q.xmean('quantity', 0, scale=0)} AS avg_quantity
+FROM star WHERE rainfall IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2, 3"""
 TOP_PRODUCING_REGION_SQL = f"""{q.WITH_STAR},
 t AS (SELECT year, product_name, region_name, CAST(sum(quantity) AS BIGINT) AS total_qty
       FROM star WHERE quantity IS NOT NULL GROUP BY 1, 2, 3),

@@ -132,7 +132,22 @@ def export_mart_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
                           4, DERBY_DRIVER)
 
 
+def csv_feed_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the price feed as headered CSV and read it back with its declared schema.
+
+    Feeds arrive as CSV files; this checks that the CSV reader binds columns
+    by header and keeps every value, NULL and repeat of the whole feed.
+    """
+    from cropmart.sources.schemas import CROP_PRICES
+    from cropmart.sources.sinks import write_feed_csv
+    from cropmart.sources.tables import read_feed
+    path = f"{run_dir(spark, 'csv')}/crop_prices"
+    write_feed_csv(TableSource(spark, source_dir).table("crop_prices"), path)
+    return read_feed(spark, path, CROP_PRICES, "csv")
+
+
 # Expected results, as DuckDB SQL over the raw input tables.
+CSV_FEED_ROUNDTRIP_SQL = "SELECT * FROM crop_prices"
 LAND_RAW_FEEDS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, 'LOADED' AS status, count(*) AS rows FROM {n}" for n in FEEDS)
 REBUILD_WAREHOUSE_SQL = f"""{q.WITH_MARTS}

@@ -81,6 +81,15 @@ def duplicate_grain_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _per_table(spark, source_dir, "duplicate_grain")
 
 
+def name_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw product and region spelling of the feeds with its cleaned name and rows."""
+    src = TableSource(spark, source_dir)
+    return (quality.name_spellings(src.prices(), "crop_prices", ["product", "region"])
+            .unionByName(quality.name_spellings(src.weather(), "weather_readings", ["region"]))
+            .unionByName(quality.name_spellings(src.harvest(), "harvest_reports",
+                                                ["product", "region"])))
+
+
 def job_run_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs, successes, failures, mean run time and rows written per job name."""
     return logs.pipeline_health(TableSource(spark, source_dir).job_runs())
@@ -172,6 +181,15 @@ UNION ALL {_count('harvest_reports', 'th', _PRO, 'product_conformance')}
 UNION ALL {_count('harvest_reports', 'th', _OUT, 'date_range')}
 UNION ALL SELECT table_name, 'duplicate_grain', failed_rows FROM d"""
 
+def _spell(table: str, col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, {col} AS raw_value, "
+            f"{q.clean(col)} AS clean_value, count(*) AS rows FROM {table} GROUP BY {col}")
+
+
+NAME_SPELLINGS_SQL = " UNION ALL ".join([
+    _spell("crop_prices", "product"), _spell("crop_prices", "region"),
+    _spell("weather_readings", "region"), _spell("harvest_reports", "product"),
+    _spell("harvest_reports", "region")])
 JOB_RUN_HEALTH_SQL = """
 SELECT job_name, count(*) AS run_count,
        count(*) FILTER (WHERE status = 'SUCCESS') AS success_count,

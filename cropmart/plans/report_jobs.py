@@ -67,6 +67,11 @@ def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.kpis(Warehouse(spark, source_dir).monthly, rp.ALL, rp.ALL)
 
 
+def headline_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The unfiltered headline figures formatted for display."""
+    return rp.kpi_labels(rp.kpis(Warehouse(spark, source_dir).monthly, rp.ALL, rp.ALL))
+
+
 def monthly_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean monthly price per product across regions by month start."""
     return rp.price_trend(Warehouse(spark, source_dir).market)
@@ -152,6 +157,14 @@ HEADLINE_KPIS_SQL = f"""{q.WITH_MARTS}
 SELECT (SELECT avg(CAST(avg_price AS DOUBLE)) FROM market) AS avg_price,
        (SELECT CAST(coalesce(sum(total_quantity), 0) AS BIGINT) FROM supply) AS total_quantity,
        (SELECT CAST(coalesce(sum(record_count), 0) AS BIGINT) FROM market) AS total_records"""
+HEADLINE_LABELS_SQL = f"""{q.WITH_MARTS},
+k AS (SELECT (SELECT avg(CAST(avg_price AS DOUBLE)) FROM market) AS p,
+             (SELECT coalesce(sum(total_quantity), 0) FROM supply) AS t,
+             (SELECT coalesce(sum(record_count), 0) FROM market) AS n)
+SELECT CASE WHEN p IS NULL THEN 'N/A' ELSE 'KES ' || format('{{:,.2f}}', p) END AS avg_price_label,
+       format('{{:,.0f}}', CAST(t AS DOUBLE)) AS total_harvest_label,
+       format('{{:,.0f}}', CAST(n AS DOUBLE)) AS records_label
+FROM k"""
 MONTHLY_PRICE_TREND_SQL = f"""{q.WITH_MARTS}
 SELECT make_date(year, month, 1) AS date, product_name, avg(CAST(avg_price AS DOUBLE)) AS avg_price
 FROM market WHERE year IS NOT NULL AND month IS NOT NULL AND product_name IS NOT NULL

@@ -65,3 +65,17 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get["rows"])
+
+
+def write_feed_csv(df: DataFrame, path: str) -> None:
+    """Write a feed as headered CSV that :func:`read_feed` reads back exactly.
+
+    Quotes are doubled inside quoted fields, NULL is an empty field and an
+    empty string is a quoted empty field; surrounding spaces are kept and
+    timestamps keep microseconds.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+     .csv(path))

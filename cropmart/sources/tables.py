@@ -23,10 +23,12 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType | None = None
     """Read one feed with its declared schema.
 
     Parquet columns are bound by name.  A headered CSV is read as text by
-    header name (never by position), missing-value markers become NULL and
-    each column is then cast to the declared type; a value that does not
-    parse raises under ANSI mode instead of silently turning into NULL.
-    Without a schema, CSV types are inferred.
+    header name (never by position); in typed columns the missing-value
+    markers become NULL and every other value is cast to the declared type,
+    so a value that does not parse raises under ANSI mode instead of
+    silently turning into NULL.  Text columns keep the CSV distinction
+    between an empty field (NULL) and a quoted empty string.  Without a
+    schema, CSV types are inferred.
     """
     if fmt == "parquet":
         reader = spark.read
@@ -38,16 +40,18 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True)
     from pyspark.sql import functions as F
-    text = spark.read.csv(path, header=True, inferSchema=False)
+    text = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
     cols = []
     for f in schema.fields:
-        raw = F.trim(F.col(f.name)) if not isinstance(f.dataType, T.StringType) else F.col(f.name)
-        value = F.when(~raw.isin(*NULL_TOKENS), raw)
-        cols.append((value if isinstance(f.dataType, T.StringType)
-                     else value.cast(f.dataType)).alias(f.name))
+        if isinstance(f.dataType, T.StringType):
+            cols.append(F.col(f.name).alias(f.name))
+            continue
+        raw = F.trim(F.col(f.name))
+        cols.append(F.when(~raw.isin(*NULL_TOKENS), raw).cast(f.dataType).alias(f.name))
     return text.select(*cols)
 
 
