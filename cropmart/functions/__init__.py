@@ -15,11 +15,12 @@ from cropmart.functions.calendar import (
     month_start,
     date_id,
     month_index,
+    ntz_literal,
 )
 from cropmart.functions.keys import surrogate_key
 
 __all__ = [
     "clean_name", "exact_mean", "exact_avg", "round_half_away", "to_exact",
     "round_half_even_int", "round_half_even", "mean_double", "parse_iso_date", "month_start", "date_id",
-    "month_index", "surrogate_key",
+    "month_index", "ntz_literal", "surrogate_key",
 ]

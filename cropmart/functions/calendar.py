@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock TIMESTAMP_NTZ literal, independent of any time zone setting.
+
+    ``F.lit`` of a naive datetime becomes a zone-aware timestamp built with
+    the Python process's zone; going through text keeps the wall clock as
+    written whatever the session time zone is.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_iso_date(col: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text into a DATE; NULL stays NULL."""
     return F.to_date(_c(col), "yyyy-MM-dd")

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropmart.functions import ntz_literal
 from cropmart.operators import quality, staging
 from cropmart.plans import quality_jobs as qj
 from cropmart.plans import refresh
@@ -104,7 +105,7 @@ def _staged_with_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the staged price feed, in two arrival batches, into the stored staged table."""
     staged = _staged_with_arrival(spark, source_dir)
-    cut = F.lit(ARRIVAL_CUT).cast("timestamp_ntz")
+    cut = ntz_literal(ARRIVAL_CUT)
     batches = [staged.where(F.col("received_at") < cut), staged.where(F.col("received_at") >= cut)]
     table = refresh.upsert_batches(spark, batches, f"{run_dir(spark, 'upsert')}/stg_market_prices")
     return table.select("date", "product_name", "region_name", "avg_price", "received_at")
@@ -115,7 +116,7 @@ def refresh_mart_incrementally(spark: SparkSession, source_dir: str) -> DataFram
     months touched by the rows received after it; the stored mart."""
     w = Warehouse(spark, source_dir)
     prices = _staged_with_arrival(spark, source_dir)
-    cut = F.lit(ARRIVAL_CUT).cast("timestamp_ntz")
+    cut = ntz_literal(ARRIVAL_CUT)
     old, new = prices.where(F.col("received_at") < cut), prices.where(F.col("received_at") >= cut)
     path = f"{run_dir(spark, 'incremental')}/mart_market"
     from cropmart.operators import warehouse

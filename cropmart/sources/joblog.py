@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cropmart.functions.calendar import ntz_literal
 from cropmart.sources.schemas import JOB_RUNS, QUALITY_RESULTS
 
 
@@ -92,5 +93,5 @@ class OpsLog:
         rows = results.select(
             (F.row_number().over(order) + F.lit(first - 1)).cast("bigint").alias("log_id"),
             F.lit(job_id).cast("bigint").alias("job_id"), "table_name", "check_name",
-            F.col("failed_rows").cast("bigint"), F.lit(logged_at).cast("timestamp_ntz").alias("logged_at"))
+            F.col("failed_rows").cast("bigint"), ntz_literal(logged_at).alias("logged_at"))
         rows.write.mode("append").parquet(self.quality_results_path)

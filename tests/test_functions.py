@@ -92,3 +92,15 @@ def test_csv_feed_reads_by_header_and_nulls_markers(spark):
         fh.write("date,product,region,price,received_at\nx,maize,Up,abc,2023-06-15 18:00:00\n")
     with pytest.raises(Exception):
         read_feed(spark, bad, CROP_PRICES, "csv").collect()
+
+
+def test_ntz_literal_keeps_wall_clock_in_any_session_zone(spark):
+    from cropmart.functions import ntz_literal
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = spark.range(1).select(ntz_literal(dt.datetime(2025, 7, 1, 0, 0, 0, 5)).alias("t")).first().t
+            assert got == dt.datetime(2025, 7, 1, 0, 0, 0, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

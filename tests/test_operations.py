@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cropmart.operators.upsert import merge_latest
 from cropmart.plans import ops_jobs as xj
 from cropmart.plans import refresh
-from cropmart.plans.warehouse_jobs import MONTHLY_MARKET_SQL
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.tables import table_path
