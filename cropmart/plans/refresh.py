@@ -29,7 +29,8 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
     """Rebuild raw, staging, fact, product dimension and both marts under ``root``.
 
     Order: land the feeds, publish the staging views, write the fact (by
-    year) and the product dimension, then the marts from the stored fact.
+    year) and the product dimension, then the marts from one aggregation of
+    the stored fact (kept as ``marts/monthly_measures``, both marts' columns).
     Every table replaces its earlier version, so a rerun after a stop
     rebuilds everything without duplicates.  The run is appended to
     ``root/logs/job_runs``: SUCCESS with feed rows read and fact rows
@@ -67,9 +68,16 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
         dim = warehouse.product_dimension(staged["stg_market_prices"], staged["stg_production"])
         report.append(("warehouse", "dim_product",
                        write_counted(dim, f"{root}/warehouse/dim_product")))
+        # Both marts share one grain: aggregate the stored fact once into the
+        # combined monthly table, then cut each mart from that small table.
         stored_fact = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
-        for name, build in (("mart_market", marts.market_mart), ("mart_supply", marts.supply_mart)):
-            report.append(("mart", name, write_counted(build(stored_fact), f"{root}/marts/{name}")))
+        monthly_path = f"{root}/marts/monthly_measures"
+        marts.monthly_measures(stored_fact).write.mode("overwrite").parquet(monthly_path)
+        monthly = spark.read.parquet(monthly_path)
+        for name, cols in (("mart_market", marts.MARKET_COLUMNS),
+                           ("mart_supply", marts.SUPPLY_COLUMNS)):
+            report.append(("mart", name, write_counted(monthly.select(*cols),
+                                                       f"{root}/marts/{name}")))
     except Exception as err:
         log.record_run(job_name, start, _now(), "FAILED", read_rows, 0, repr(err)[:4000])
         raise
