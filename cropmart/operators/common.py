@@ -44,6 +44,10 @@ def left_join(left: DataFrame, right: DataFrame, keys: list[str],
     spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
                          F.lit(spread)) + 1
     l = left.withColumn(salt, F.when(any_null(*keys), spread_salt).otherwise(F.lit(0)))
-    # A non-foldable zero, so that the optimizer keeps the salt as a join key.
-    r = right.withColumn(salt, F.coalesce(F.length(F.col(keys[0])) * 0, F.lit(0)))
+    # Always 0, written so that the optimizer cannot prove it: a literal (or
+    # any non-NULL expression times 0) is folded into the join condition and
+    # the salt would stop being a partition key.
+    key_hash = F.hash(F.col(keys[0]))
+    r = right.withColumn(salt, F.coalesce(F.when(key_hash != 0, F.lit(0)), F.lit(0))
+                         .cast("bigint"))
     return l.join(r, keys + [salt], "left").drop(salt)

@@ -155,3 +155,18 @@ def test_sequential_ids_over_many_partitions(spark):
     from cropmart.operators.ids import sequential_ids
     got = sequential_ids(names.repartition(5), "name", "id", F.lit(100)).collect()
     assert sorted((r.name, r.id) for r in got) == [(f"n{i:05d}", 101 + i) for i in range(5000)]
+
+
+def test_null_keys_are_spread_but_never_match(spark):
+    """The salt stays a join key, and rows with a NULL key keep NULL right columns."""
+    from cropmart.operators.common import left_join
+    left = spark.range(200).select(
+        F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 5).alias("k"), F.col("id").alias("v"))
+    right = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    joined = left_join(left, right, ["k"])
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "__null_key_salt" in plan.split("Join LeftOuter")[1].splitlines()[0]
+    rows = joined.collect()
+    assert len(rows) == 200
+    assert all((r.w is None) == (r.k is None) for r in rows)
+    assert all(r.w == r.k * 10 for r in rows if r.k is not None)
