@@ -84,3 +84,19 @@ def round_half_even(numerator: Column, denominator: Column, places: int) -> Colu
     signed = t0 + F.when(num < 0, -step).otherwise(step)
     exact = signed.cast("decimal(38,0)") / scale
     return F.when(den != 0, exact.cast(f"decimal(18,{places})"))
+
+
+def round_ratio_long(numerator: Column, denominator: Column, places: int) -> Column:
+    """Exactly round an integer ratio to ``places`` decimals, halves away from zero.
+
+    For per-row use where both sides are integers small enough that
+    ``numerator * 10**places`` fits in 64 bits: the arithmetic stays in
+    longs (no arbitrary-precision decimals), which is several times
+    cheaper than :func:`round_half_away`.  NULL when the denominator is 0.
+    """
+    scaled = numerator.cast("bigint") * F.lit(10 ** places)
+    den = denominator.cast("bigint")
+    q = F.call_function("div", F.abs(scaled) * 2 + den, den * 2)
+    signed = F.when(scaled < 0, -q).otherwise(q)
+    return F.when(den != 0, (signed.cast("decimal(38,0)") / F.lit(10 ** places))
+                  .cast(f"decimal(18,{places})"))

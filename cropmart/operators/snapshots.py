@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropmart.functions.numeric import round_half_away
+from cropmart.functions.numeric import round_ratio_long
 from cropmart.operators.common import any_null
 from cropmart.operators.quality import PERIOD
 
@@ -53,10 +53,13 @@ def forward_fill(production: DataFrame, period=PERIOD) -> DataFrame:
 def interpolate(production: DataFrame, period=PERIOD) -> DataFrame:
     """Daily quantity linear between neighbouring snapshots, 2 places, no extrapolation."""
     days = _days(_spans(latest_snapshots(production, period)))
-    gap = F.datediff("__next_date", "date")
-    step = F.datediff("__day", "date")
-    num = F.col("quantity") * gap + (F.col("__next_qty") - F.col("quantity")) * step
+    # Integer arithmetic in 64 bits: q0 * gap + (q1 - q0) * step is exact and,
+    # even for outlier quantities over multi-year gaps, far below 2**63 / 100.
+    gap = F.datediff("__next_date", "date").cast("bigint")
+    step = F.datediff("__day", "date").cast("bigint")
+    q0, q1 = F.col("quantity").cast("bigint"), F.col("__next_qty").cast("bigint")
+    num = q0 * gap + (q1 - q0) * step
     value = F.when(F.col("__next_date").isNull() | (step == 0),
                    F.col("quantity").cast("decimal(18,2)")).otherwise(
-        round_half_away(num.cast("decimal(38,0)"), gap, 2))
+        round_ratio_long(num, gap, 2))
     return days.select(F.col("__day").alias("date"), *SERIES, value.alias("quantity"))

@@ -31,3 +31,18 @@ def test_fill_example(spark):
     assert len(ff) == 11 and ff[dt.date(2021, 1, 6)] == 100 and ff[dt.date(2021, 1, 11)] == 200
     assert li[dt.date(2021, 1, 6)] == Decimal("150.00")
     assert li[dt.date(2021, 1, 2)] == Decimal("110.00") and li[dt.date(2021, 1, 11)] == Decimal("200.00")
+
+
+def test_interpolation_with_outlier_quantities_over_long_gaps(spark):
+    """Quantities in the millions over a five-year gap must not overflow."""
+    t0 = dt.datetime(2026, 1, 1)
+    rows = spark.createDataFrame([
+        ("Maize", "Up", dt.date(2020, 1, 1), 3_000_000, t0),
+        ("Maize", "Up", dt.date(2025, 1, 1), 50, t0),
+    ], "product_name string, region_name string, date date, quantity int, received_at timestamp_ntz")
+    got = {r.date: r.quantity for r in snapshots.interpolate(rows).collect()}
+    gap = (dt.date(2025, 1, 1) - dt.date(2020, 1, 1)).days
+    step = (dt.date(2022, 7, 2) - dt.date(2020, 1, 1)).days
+    exact = Decimal(3_000_000 * gap + (50 - 3_000_000) * step) / Decimal(gap)
+    assert got[dt.date(2022, 7, 2)] == exact.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    assert len(got) == gap + 1
