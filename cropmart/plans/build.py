@@ -103,3 +103,77 @@ class Warehouse:
     def star(self) -> DataFrame:
         """Star rows read straight from the name-keyed fact (same rows, fewer joins)."""
         return dimensions.star_rows(self.fact_unfilled, self.source.regions())
+
+
+class StoredWarehouse(Warehouse):
+    """The layers a full refresh stored under ``root``, read instead of rebuilt.
+
+    ``source_root`` still provides the master lists (catalog and regions).
+
+    Reports and OLAP statements take DataFrames, so they run unchanged on
+    the stored tables: the fact (partitioned by year; :meth:`fact_for_years`
+    reads only the wanted year folders), the combined monthly table and
+    both marts.  Staging and
+    the star schema still derive from the landed raw tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, source_root: str,
+                 as_of: Column | _dt.datetime | None = None):
+        self.root = root.rstrip("/")
+        super().__init__(spark, source_root, as_of)
+        self.source = _LandedSource(spark, f"{self.root}/raw", self.source)
+
+    def _read(self, relative: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{relative}")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        from cropmart.operators.warehouse import FACT_COLUMNS
+        return self._read("warehouse/fact_agri").select(*FACT_COLUMNS)
+
+    def fact_for_years(self, *years: int) -> DataFrame:
+        """The stored fact of some years only; the filter on the partition
+        column skips every other year's folder at planning time."""
+        from pyspark.sql import functions as F
+        from cropmart.operators.warehouse import FACT_COLUMNS
+        return (self._read("warehouse/fact_agri").where(F.col("year").isin(list(years)))
+                .select(*FACT_COLUMNS))
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self._read("warehouse/dim_product")
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return self._read("marts/monthly_measures")
+
+    @cached_property
+    def market(self) -> DataFrame:
+        return self._read("marts/mart_market").select(*marts.MARKET_COLUMNS)
+
+    @cached_property
+    def supply(self) -> DataFrame:
+        return self._read("marts/mart_supply").select(*marts.SUPPLY_COLUMNS)
+
+
+class _LandedSource:
+    """Feeds from the landed raw folders; master lists and logs from the original source."""
+
+    def __init__(self, spark: SparkSession, raw_root: str, original: TableSource):
+        self.spark, self.raw_root, self.original = spark, raw_root, original
+
+    def _raw(self, name: str) -> DataFrame:
+        from cropmart.sources.tables import spread
+        return spread(self.spark.read.parquet(f"{self.raw_root}/{name}"), by=["received_at"])
+
+    def prices(self) -> DataFrame:
+        return self._raw("crop_prices")
+
+    def weather(self) -> DataFrame:
+        return self._raw("weather_readings")
+
+    def harvest(self) -> DataFrame:
+        return self._raw("harvest_reports")
+
+    def __getattr__(self, name):
+        return getattr(self.original, name)

@@ -112,3 +112,20 @@ def test_incremental_refresh_rerun_changes_nothing(spark, small_dir, duck):
     refresh.refresh_touched_months(new, prices, w.staged_weather, w.staged_production, path)
     twice = refresh.read_market_mart(spark, path).collect()
     assert rows_of(once) == rows_of(twice) == rows_of(w.market.collect())
+
+
+def test_stored_warehouse_serves_reports_like_the_lazy_one(spark, small_dir):
+    from cropmart.operators import olap, reporting
+    from cropmart.plans.build import StoredWarehouse, Warehouse
+    root = tempfile.mkdtemp(prefix="cropmart-stored-")
+    feeds = {n: table_path(small_dir, n) for n in ("crop_prices", "weather_readings", "harvest_reports")}
+    refresh.full_refresh(spark, feeds, root, dt.datetime(2026, 1, 1))
+    stored, lazy = StoredWarehouse(spark, root, small_dir), Warehouse(spark, small_dir)
+    assert rows_of(stored.market.collect()) == rows_of(lazy.market.collect())
+    assert rows_of(reporting.kpis(stored.monthly).collect()) == rows_of(reporting.kpis(lazy.monthly).collect())
+    assert rows_of(olap.price_cube(stored.star).collect()) == rows_of(olap.price_cube(lazy.star).collect())
+    fact_2021 = stored.fact_for_years(2021)
+    plan = fact_2021._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "year" in partition_filters and "2021" in partition_filters
+    assert fact_2021.count() == lazy.fact.where(F.year("date") == 2021).count()
