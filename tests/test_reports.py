@@ -81,8 +81,9 @@ def test_price_delta_needs_adjacent_month(spark):
 
 
 def test_kpis_of_empty_selection(spark):
+    from pyspark.sql import functions as F
     m = _mart(spark, [(2025, 1, "Maize", "A", Decimal("10"), None, None, 3)]) \
-        .withColumn("total_quantity", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(5))
+        .withColumn("total_quantity", F.lit(5))
     row = rp.kpis(m, "Nothing", None).first()
     assert (row.avg_price, row.total_quantity, row.total_records) == (None, 0, 0)
 
