@@ -70,6 +70,21 @@ class Warehouse:
     def supply(self) -> DataFrame:
         return marts.supply_mart(self.fact)
 
+    # Views for SQL users
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish every layer as a temporary view so that ``spark.sql`` can query it.
+
+        The views are lazy: a SQL statement over them is planned together
+        with the layers it reads, exactly like the DataFrame jobs.
+        """
+        layers = {"stg_market_prices": self.staged_prices, "stg_weather": self.staged_weather,
+                  "stg_production": self.staged_production, "fact_agri": self.fact,
+                  "dim_product": self.dim_product, "mart_market": self.market,
+                  "mart_supply": self.supply, "star_rows": self.star}
+        for name, df in layers.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in layers]
+
     # Star schema
     @cached_property
     def dim_date(self) -> DataFrame:

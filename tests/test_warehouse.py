@@ -46,3 +46,16 @@ def test_record_count_sums_to_fact_rows(spark, sf_dir):
     w = Warehouse(spark, sf_dir)
     total = w.market.agg(F.sum("record_count")).first()[0]
     assert total == w.fact.count()
+
+
+def test_views_answer_sql(spark, small_dir):
+    from cropmart.plans.build import Warehouse
+    w = Warehouse(spark, small_dir)
+    names = w.register_views("t_")
+    assert "t_mart_market" in names
+    got = spark.sql("SELECT product_name, sum(record_count) AS n FROM t_mart_market "
+                    "WHERE product_name IS NOT NULL GROUP BY product_name").collect()
+    want = (w.market.where("product_name IS NOT NULL").groupBy("product_name")
+            .agg(F.sum("record_count").alias("n")).collect())
+    assert sorted(got) == sorted(want)
+    assert spark.sql("SELECT count(*) FROM t_star_rows").first()[0] == w.star.count()
