@@ -69,6 +69,15 @@ def test_forecast_uses_last_three_available_months(spark):
         ("Maize", 2026, 1, Decimal("20.33"))]
 
 
+def test_one_series_forecast_equals_its_row_of_all(spark, small_dir):
+    from cropmart.plans.build import Warehouse
+    market = Warehouse(spark, small_dir).market
+    every = se.forecast(market).collect()
+    pick = every[0]
+    (one,) = se.forecast_series(market, pick.product_name, pick.region_name).collect()
+    assert one == pick
+
+
 def test_price_delta_needs_adjacent_month(spark):
     m = _mart(spark, [
         (2024, 12, "Maize", "A", Decimal("10.00"), None, None, 1),
