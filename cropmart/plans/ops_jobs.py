@@ -114,14 +114,22 @@ def upsert_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_mart_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the price mart from rows received before the cut, then rebuild only the
     months touched by the rows received after it; the stored mart."""
+    from cropmart.operators import warehouse
     w = Warehouse(spark, source_dir)
     prices = _staged_with_arrival(spark, source_dir)
     cut = ntz_literal(ARRIVAL_CUT)
     old, new = prices.where(F.col("received_at") < cut), prices.where(F.col("received_at") >= cut)
     path = f"{run_dir(spark, 'incremental')}/mart_market"
-    from cropmart.operators import warehouse
     refresh.write_market_mart(warehouse.build_fact(old, w.staged_weather, w.staged_production), path)
-    refresh.refresh_touched_months(new, prices, w.staged_weather, w.staged_production, path)
+    # Read only the touched months of every feed: the month list is small and
+    # its prefix tests on the raw date text are pushed into the scans.
+    months = refresh.touched_month_keys(new)
+    src = w.source
+    cut_prices = staging.stage_prices(refresh.raw_month_filter(src.prices(), months),
+                                      keep_arrival=True)
+    cut_weather = staging.stage_weather(refresh.raw_month_filter(src.weather(), months))
+    cut_harvest = staging.stage_production(refresh.raw_month_filter(src.harvest(), months))
+    refresh.refresh_touched_months(new, cut_prices, cut_weather, cut_harvest, path)
     return refresh.read_market_mart(spark, path)
 
 

@@ -120,6 +120,32 @@ def refresh_touched_months(new_prices: DataFrame, all_prices: DataFrame, weather
                          options={"partitionOverwriteMode": "dynamic"})
 
 
+def touched_month_keys(new_prices: DataFrame) -> list[tuple[int | None, int | None]]:
+    """The (year, month) pairs that new staged price rows touch.
+
+    At most one pair per calendar month plus one for a missing date, so the
+    list is small whatever the volume of new rows.
+    """
+    rows = _year_month(new_prices).select("year", "month").distinct().collect()
+    return [(r.year, r.month) for r in rows]
+
+
+def raw_month_filter(raw: DataFrame, months: list[tuple[int | None, int | None]]) -> DataFrame:
+    """Keep raw feed rows whose ``yyyy-MM-dd`` text falls in the given months.
+
+    Prefix tests on the raw text are pushed into the Parquet scan, so row
+    groups of other months are skipped before any row is decoded.  A
+    (None, None) pair keeps rows without a date.
+    """
+    cond = F.lit(False)
+    for year, month in months:
+        if year is None or month is None:
+            cond = cond | F.col("date").isNull()
+        else:
+            cond = cond | F.col("date").startswith(f"{year:04d}-{month:02d}")
+    return raw.where(cond)
+
+
 def read_market_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MARKET_COLUMNS)
 

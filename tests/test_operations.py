@@ -129,3 +129,15 @@ def test_stored_warehouse_serves_reports_like_the_lazy_one(spark, small_dir):
     partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "year" in partition_filters and "2021" in partition_filters
     assert fact_2021.count() == lazy.fact.where(F.year("date") == 2021).count()
+
+
+def test_month_filter_reaches_the_scan_and_keeps_months(spark, small_dir):
+    from cropmart.sources.tables import TableSource
+    raw = TableSource(spark, small_dir).table("crop_prices")
+    cut = refresh.raw_month_filter(raw, [(2021, 3), (None, None)])
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(date,2021-03)" in plan
+    got = cut.select("date").collect()
+    assert got and all(r.date is None or r.date.startswith("2021-03") for r in got)
+    want = raw.where(F.col("date").startswith("2021-03") | F.col("date").isNull()).count()
+    assert len(got) == want
