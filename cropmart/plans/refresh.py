@@ -25,14 +25,16 @@ def _now() -> dt.datetime:
 
 
 def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
-                 as_of: dt.datetime | None = None, job_name: str = "full_refresh") -> DataFrame:
+                 as_of: dt.datetime | None = None, job_name: str = "full_refresh",
+                 fmt: str = "parquet") -> DataFrame:
     """Rebuild raw, staging, fact, product dimension and both marts under ``root``.
 
     Order: land the feeds, publish the staging views, write the fact (by
     year) and the product dimension, then the marts from one aggregation of
     the stored fact (kept as ``marts/monthly_measures``, both marts' columns).
     Every table replaces its earlier version, so a rerun after a stop
-    rebuilds everything without duplicates.  The run is appended to
+    rebuilds everything without duplicates.  Feeds are Parquet or, with
+    ``fmt="csv"``, headered CSV read by header name.  The run is appended to
     ``root/logs/job_runs``: SUCCESS with feed rows read and fact rows
     written, or FAILED with 0 written, after which the error is raised and
     tables not yet rebuilt keep their previous versions.
@@ -43,7 +45,7 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
     report: list[tuple[str, str, int]] = []
     read_rows = None
     try:
-        landed = land_feeds(spark, feeds, f"{root}/raw").collect()
+        landed = land_feeds(spark, feeds, f"{root}/raw", fmt).collect()
         for r in landed:
             if r.status != "LOADED":
                 raise FileNotFoundError(f"feed {r.table_name} is missing")

@@ -141,3 +141,22 @@ def test_month_filter_reaches_the_scan_and_keeps_months(spark, small_dir):
     assert got and all(r.date is None or r.date.startswith("2021-03") for r in got)
     want = raw.where(F.col("date").startswith("2021-03") | F.col("date").isNull()).count()
     assert len(got) == want
+
+
+def test_refresh_from_csv_feeds_equals_parquet_refresh(spark, small_dir):
+    from cropmart.sources.sinks import write_feed_csv
+    from cropmart.sources.tables import TableSource
+    names = ("crop_prices", "weather_readings", "harvest_reports")
+    src = TableSource(spark, small_dir)
+    inbox = tempfile.mkdtemp(prefix="cropmart-csvfeeds-")
+    for n in names:
+        write_feed_csv(src.table(n), f"{inbox}/{n}")
+    stamp = dt.datetime(2026, 1, 1)
+    a = tempfile.mkdtemp(prefix="cropmart-pq-")
+    b = tempfile.mkdtemp(prefix="cropmart-csv-")
+    ra = refresh.full_refresh(spark, {n: table_path(small_dir, n) for n in names}, a, stamp).collect()
+    rb = refresh.full_refresh(spark, {n: f"{inbox}/{n}" for n in names}, b, stamp, fmt="csv").collect()
+    assert sorted(ra) == sorted(rb)
+    ma = spark.read.parquet(f"{a}/marts/mart_market").collect()
+    mb = spark.read.parquet(f"{b}/marts/mart_market").collect()
+    assert rows_of(ma) == rows_of(mb)
