@@ -170,3 +170,28 @@ def test_null_keys_are_spread_but_never_match(spark):
     assert len(rows) == 200
     assert all((r.w is None) == (r.k is None) for r in rows)
     assert all(r.w == r.k * 10 for r in rows if r.k is not None)
+
+
+def test_a_third_of_null_keys_is_spread_over_the_shuffle(spark):
+    """With broadcast off, NULL-key rows of a shuffle join do not pile into one task."""
+    from cropmart.operators.common import left_join
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled",
+            "spark.sql.shuffle.partitions")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        left = spark.range(30000).select(
+            F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 100).alias("k"),
+            F.col("id").alias("v"))
+        right = spark.range(100).select(F.col("id").alias("k"), F.lit(1).alias("w"))
+        joined = left_join(left, right, ["k"])
+        per_task = (joined.where(F.col("k").isNull())
+                    .groupBy(F.spark_partition_id().alias("p")).count().collect())
+        counts = [r["count"] for r in per_task]
+        assert sum(counts) == 10000
+        assert len(counts) >= 8 and max(counts) < 0.25 * sum(counts)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
