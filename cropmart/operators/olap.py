@@ -143,6 +143,19 @@ def drill(star: DataFrame, level: str) -> DataFrame:
             .orderBy(*keys))
 
 
+def country_summary(star: DataFrame) -> DataFrame:
+    """Per country and product: days, mean price (2 places) and harvest total.
+
+    Regions outside the master list have no country and form their own
+    NULL-country group; harvest is NULL where no day had a snapshot.
+    """
+    return (star.groupBy("country", "product_name")
+            .agg(F.count(F.lit(1)).alias("days"),
+                 exact_mean(F.sum("price"), F.count("price"), 2).alias("avg_price"),
+                 F.sum("quantity").cast("bigint").alias("total_qty"))
+            .orderBy(F.col("country").asc_nulls_last(), "product_name"))
+
+
 def rain_category(rainfall: Column, contiguous: bool = False) -> Column:
     """Rainfall band.
 

@@ -57,6 +57,11 @@ def monthly_drill(spark: SparkSession, source_dir: str) -> DataFrame:
     return olap.drill(Warehouse(spark, source_dir).star, "month")
 
 
+def country_price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days, mean price and harvest total per country and product over the star rows."""
+    return olap.country_summary(Warehouse(spark, source_dir).star)
+
+
 def rain_band_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days, mean price and mean harvest per product, region and rainfall band."""
     return olap.rain_bands(Warehouse(spark, source_dir).star)
@@ -156,6 +161,10 @@ QUARTERLY_DRILL_SQL = (f"{q.WITH_STAR} SELECT year, quarter, {q.xmean('price', 2
                        "FROM star GROUP BY year, quarter")
 MONTHLY_DRILL_SQL = (f"{q.WITH_STAR} SELECT year, month, {q.xmean('price', 2)} AS avg_price "
                      "FROM star GROUP BY year, month")
+COUNTRY_PRICE_SUMMARY_SQL = f"""{q.WITH_STAR}
+SELECT country, product_name, count(*) AS days, {q.xmean('price', 2)} AS avg_price,
+       CAST(sum(quantity) AS BIGINT) AS total_qty
+FROM star GROUP BY country, product_name"""
 RAIN_BAND_IMPACT_SQL = f"""{q.WITH_STAR}
 SELECT product_name, region_name,
        CASE WHEN rainfall = 0 THEN 'Dry' WHEN rainfall BETWEEN 1 AND 15 THEN 'Light Rain'

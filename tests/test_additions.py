@@ -15,6 +15,7 @@ CASES = [
     (rj.headline_labels, rj.HEADLINE_LABELS_SQL),
     (qj.name_spellings, qj.NAME_SPELLINGS_SQL),
     (oj.rain_band_impact_contiguous, oj.RAIN_BAND_IMPACT_CONTIGUOUS_SQL),
+    (oj.country_price_summary, oj.COUNTRY_PRICE_SUMMARY_SQL),
 ]
 
 

@@ -21,7 +21,7 @@ LAZY_JOBS = [
     rj.next_month_forecast, rj.month_over_month, rj.regional_premium,
     oj.product_region_rollup, oj.price_cube, oj.maize_slice, oj.star_dice, oj.annual_drill,
     oj.quarterly_drill, oj.monthly_drill, oj.rain_band_impact, oj.rain_band_impact_contiguous,
-    oj.top_producing_region, oj.year_over_year, oj.monthly_supply_ranking,
+    oj.top_producing_region, oj.year_over_year, oj.monthly_supply_ranking, oj.country_price_summary,
     oj.weather_correlations, oj.weather_price_regression, oj.fact_measure_cube,
     oj.region_product_subtotals, oj.year_month_rollup, oj.heavy_rain_subtotals,
     oj.price_volatility, oj.harvest_seasonality, oj.price_quantiles,
