@@ -2,7 +2,9 @@
 
 Texts without their white space are range-partitioned by sampled splitters and
 sorted externally, which puts equal contents side by side; comparing whole
-neighbours then finds the runs of equal texts.  No hash decides equality.
+neighbours then finds the runs of equal texts.  No hash decides equality.  Sampled
+splitters travel through the driver, so they hold the first ``SPLITTER_LETTERS`` of a
+content and a hash for contents that begin alike, never whole texts.
 
 A content that holds a large share of the table would put its whole run into one
 partition.  Contents with more than one row in ``SLICES`` are therefore cut into
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from cropmart.llm.tables import read, stored, without_white_space
 
 SLICES = 1000
+SPLITTER_LETTERS = 32
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
@@ -45,11 +48,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
                         F.ceil(F.col("count") * SLICES / F.lit(max(rows, 1))).alias("slices")))
     sliced = (contents.join(F.broadcast(frequent), "text_sha256", "left")
               .withColumn("slice", F.coalesce(
-                  F.pmod(F.xxhash64("doc_id"), F.col("slices")), F.lit(0))))
-    run = Window.partitionBy("content", "slice")
+                  F.pmod(F.xxhash64("doc_id"), F.col("slices")), F.lit(0)))
+              .withColumn("beginning", F.left("content", F.lit(SPLITTER_LETTERS)))
+              .withColumn("hash", F.xxhash64("content")))
+    run = Window.partitionBy("beginning", "hash", "slice", "content")
     best_first = run.orderBy(F.col("points").desc(), F.col("doc_id").asc_nulls_last())
     runs = stored(
-        sliced.repartitionByRange("content", "slice")
+        sliced.repartitionByRange("beginning", "hash", "slice")
         .select("doc_id", "text_sha256", "slices", "points",
                 F.row_number().over(best_first).alias("place"),
                 F.first("doc_id").over(best_first).alias("leader"),
