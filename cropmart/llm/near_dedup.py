@@ -20,7 +20,6 @@ are spread over tasks by blocks and pairs of blocks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cropmart.llm.components import connected_components
+from cropmart.llm.runs import starts_of, whole_runs
 from cropmart.llm.tables import read, stored
 
 PLACES, CHUNK, MOST_DIFFERENT = 32, 4, 15
@@ -121,37 +121,13 @@ def _can_link(quick_a, quick_b, size_a, size_b) -> np.ndarray:
             & (100 * np.minimum(size_a, size_b) >= SIMILARITY * np.maximum(size_a, size_b)))
 
 
-def _whole_runs(batches: Iterable[pd.DataFrame], by: list[str],
-                most: float = math.inf) -> Iterator[pd.DataFrame]:
-    """Regroup sorted rows so that no run of equal ``by`` is cut, unless it has ``most`` rows."""
-    waiting = None
-    for batch in batches:
-        rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-        if rows.empty:
-            continue
-        same = (rows[by] == rows[by].iloc[-1]).all(axis=1).to_numpy()
-        start = len(rows) - int(same[::-1].argmin()) if not same.all() else 0
-        if start == 0 and len(rows) >= most:
-            start = len(rows)
-        if start:
-            yield rows.iloc[:start].reset_index(drop=True)
-        waiting = rows.iloc[start:].reset_index(drop=True)
-    if waiting is not None and len(waiting):
-        yield waiting
-
-
-def _starts(rows: pd.DataFrame, by: list[str]) -> np.ndarray:
-    values = rows[by].to_numpy()
-    return np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1)))
-
-
 def _pivots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows of shared keys with their run's most typical member, and if both can be linked.
 
     The first and the last run of a partition may go on in the next one and are kept too.
     """
     def typical(rows: pd.DataFrame, edge: bool) -> pd.DataFrame:
-        starts = _starts(rows, ["key"])
+        starts = starts_of(rows, ["key"])
         sizes = np.diff(np.append(starts, len(rows)))
         kept = sizes > 1
         kept[[0, -1]] |= edge
@@ -170,7 +146,7 @@ def _pivots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                            close=_can_link(quick, quick[pivot], size, size[pivot]))
 
     previous, first = None, True
-    for rows in _whole_runs(batches, ["key"], BLOCK):
+    for rows in whole_runs(batches, ["key"], BLOCK):
         if previous is not None:
             yield typical(previous, first)
             first = False
@@ -182,11 +158,11 @@ def _pivots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _apart(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of one bucket in different components whose signatures allow a link."""
     by = ["key", "block_a", "block_b"]
-    for rows in _whole_runs(batches, by):
+    for rows in whole_runs(batches, by):
         quick = np.ascontiguousarray(rows[["quick1", "quick2"]].to_numpy())
         ids, size, component, block = (rows[c].to_numpy()
                                        for c in ("id", "size", "component", "block"))
-        starts, pairs = _starts(rows, by), []
+        starts, pairs = starts_of(rows, by), []
         for start, end in zip(starts, np.append(starts[1:], len(rows))):
             for at in range(start, end, 256):
                 a, b = np.arange(at, min(at + 256, end))[:, None], np.arange(start, end)[None, :]
