@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A character that is neither a letter nor a digit (Unicode-aware) and is not
-# a space: after such a character a new word starts.
-_BREAK = r"([^\p{L}\p{N} ])"
+# A character that is neither a letter (with its combining marks) nor a digit and is
+# not a space: after such a character a new word starts.
+_BREAK = r"([^\p{L}\p{N}\p{M} ])"
 
 
 def clean_name(col: Column | str) -> Column:
@@ -27,4 +27,6 @@ def clean_name(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     spaced = F.regexp_replace(F.lower(F.trim(c)), _BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _BREAK + " ", "$1")
+    named = F.regexp_replace(F.initcap(spaced), _BREAK + " ", "$1")
+    # Lower-casing splits the letter İ into i and a dot; put an upper-cased one together again.
+    return F.replace(named, F.lit("I\u0307"), F.lit("\u0130"))

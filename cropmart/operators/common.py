@@ -28,19 +28,19 @@ def any_null(*cols: str | Column) -> Column:
                   [(F.col(c) if isinstance(c, str) else c).isNull() for c in cols])
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: list[str],
-              spread: int = 512) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left equi-join on ``keys`` in which a NULL key matches nothing.
 
     Rows whose key has a NULL can never match, but a plain hash shuffle
     sends all of them to the one partition that NULL hashes to; if a third
     of the input had a NULL region, one task would receive that third.  A
-    salt column spreads those rows over ``spread`` partitions by a hash of
+    salt column spreads those rows over all shuffle partitions by a hash of
     the whole row (deterministic, so a retried task rebuilds the same
     shuffle output), while every row with a full key keeps salt 0 and meets
     the right side, which carries salt 0 throughout.
     """
     salt = "__null_key_salt"
+    spread = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     spread_salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
                          F.lit(spread)) + 1
     l = left.withColumn(salt, F.when(any_null(*keys), spread_salt).otherwise(F.lit(0)))

@@ -41,16 +41,23 @@ def seasonality(production: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("snapshots")))
 
 
+def _varies(value: Column) -> Column:
+    """Aggregate: does a group hold two different non-NULL values?"""
+    return F.min(value) < F.max(value)
+
+
 def _corr(y: str, x: str) -> Column:
     """Pearson correlation over rows where both are non-NULL.
 
-    Built from co-moments so that a constant variable or fewer than two
-    pairs gives NULL instead of an error or NaN.
+    A variable that is constant over the pairs, or fewer than two pairs, gives
+    NULL.  Constancy is tested on the values themselves: co-moments merged from
+    several partitions can leave a tiny variance where there is none.
     """
+    pairs = F.col(y).isNotNull() & F.col(x).isNotNull()
     sxy = F.regr_sxy(_d(y), _d(x))
     sxx = F.regr_sxx(_d(y), _d(x))
     syy = F.regr_syy(_d(y), _d(x))
-    return F.when((F.regr_count(_d(y), _d(x)) >= 2) & (sxx > 0) & (syy > 0),
+    return F.when(_varies(F.when(pairs, F.col(x))) & _varies(F.when(pairs, F.col(y))),
                   sxy / F.sqrt(sxx * syy))
 
 
@@ -83,9 +90,11 @@ def price_regression(star: DataFrame) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.avg(r).alias("mr"),
               F.avg(t).alias("mt"), F.regr_sxx(y, r).alias("srr"), F.regr_sxx(y, t).alias("stt"),
               F.regr_sxy(r, t).alias("srt"), F.regr_sxy(y, r).alias("sry"),
-              F.regr_sxy(y, t).alias("sty"), F.regr_syy(y, r).alias("syy")))
+              F.regr_sxy(y, t).alias("sty"), F.regr_syy(y, r).alias("syy"),
+              (_varies(F.col("price")) & _varies(F.col("rainfall"))
+               & _varies(F.col("temperature"))).alias("varies")))
     det = F.col("srr") * F.col("stt") - F.col("srt") * F.col("srt")
-    ok = ((F.col("n") >= 3) & (F.col("syy") > 0)
+    ok = ((F.col("n") >= 3) & F.col("varies")
           & (det > F.lit(SINGULAR) * F.col("srr") * F.col("stt")))
     b_r = (F.col("sry") * F.col("stt") - F.col("sty") * F.col("srt")) / det
     b_t = (F.col("sty") * F.col("srr") - F.col("sry") * F.col("srt")) / det

@@ -178,8 +178,7 @@ class _LandedSource:
         self.spark, self.raw_root, self.original = spark, raw_root, original
 
     def _raw(self, name: str) -> DataFrame:
-        from cropmart.sources.tables import spread
-        return spread(self.spark.read.parquet(f"{self.raw_root}/{name}"), by=["received_at"])
+        return self.spark.read.parquet(f"{self.raw_root}/{name}")
 
     def prices(self) -> DataFrame:
         return self._raw("crop_prices")

@@ -1,9 +1,10 @@
 """Operational jobs: landing, refresh, logs, quality runs, quarantine, upserts,
 incremental refresh and database export.
 
-These jobs store tables.  Their output goes to a fresh folder under the
-session's shared folder (``spark.checkpoint.dir``), which every executor
-can reach; the returned DataFrame reads back what was stored.
+These jobs store tables under ``root``, which every executor must reach, and return
+what is stored there.  Given the same ``root`` again they replace, append or go on, as
+each says.  Without one they use a fresh folder of the session's shared folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from cropmart.sources import jdbc
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.schemas import FEEDS
+from cropmart.sources.sinks import stored_table
 from cropmart.sources.tables import TableSource, table_path
 
 # Arrival time that splits the price feed into the stored part and the new part.
@@ -37,30 +39,36 @@ def _feeds(source_dir: str) -> dict[str, str]:
     return {name: table_path(source_dir, name) for name in FEEDS}
 
 
-def land_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+def land_raw_feeds(spark: SparkSession, source_dir: str,
+                   root: str | None = None) -> DataFrame:
     """Land the three feeds untouched as raw tables; rows landed per feed."""
-    return land_feeds(spark, _feeds(source_dir), f"{run_dir(spark, 'landing')}/raw")
+    return land_feeds(spark, _feeds(source_dir), f"{root or run_dir(spark, 'landing')}/raw")
 
 
-def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def rebuild_warehouse(spark: SparkSession, source_dir: str,
+                      root: str | None = None) -> DataFrame:
     """Full refresh from the feeds; rows per published table, run logged."""
-    return refresh.full_refresh(spark, _feeds(source_dir), run_dir(spark, "refresh"))
+    return refresh.full_refresh(spark, _feeds(source_dir), root or run_dir(spark, "refresh"))
 
 
-def append_job_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def append_job_run(spark: SparkSession, source_dir: str,
+                   root: str | None = None) -> DataFrame:
     """Record one finished build run in a stored copy of the job log; the whole log."""
-    log = OpsLog(spark, run_dir(spark, "joblog"))
-    log.seed(job_runs=TableSource(spark, source_dir).job_runs())
+    log = OpsLog(spark, root or run_dir(spark, "joblog"))
+    if not log.started():
+        log.seed(job_runs=TableSource(spark, source_dir).job_runs())
     log.record_run("build_fact", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1, 0, 2, 30, 500000),
                    "SUCCESS", 500, 490, None)
     return log.job_runs()
 
 
-def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_quality_checks(spark: SparkSession, source_dir: str,
+                       root: str | None = None) -> DataFrame:
     """Run every feed check, append the results and the run to the logs."""
     src = TableSource(spark, source_dir)
-    log = OpsLog(spark, run_dir(spark, "quality"))
-    log.seed(job_runs=src.job_runs(), quality_results=src.quality_results())
+    log = OpsLog(spark, root or run_dir(spark, "quality"))
+    if not log.started():
+        log.seed(job_runs=src.job_runs(), quality_results=src.quality_results())
     start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     job_id = log.next_job_id()
     log.append_quality(qj.feed_check_results(spark, source_dir), job_id, start)
@@ -71,7 +79,8 @@ def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select("table_name", "check_name", "failed_rows")
 
 
-def quarantine_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarantine_feeds(spark: SparkSession, source_dir: str,
+                     root: str | None = None) -> DataFrame:
     """Split each feed into clean and quarantined rows; rows per table and reason.
 
     Each feed is tagged once and written once, partitioned by
@@ -79,7 +88,7 @@ def quarantine_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     ``quarantined`` folder, which keeps the reason, the quarantine table.
     """
     src = TableSource(spark, source_dir)
-    root = run_dir(spark, "quarantine")
+    root = root or run_dir(spark, "quarantine")
     products = src.catalog().select("product_name")
     regions = src.regions().select("region_name")
     parts = []
@@ -102,16 +111,20 @@ def _staged_with_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stage_prices(TableSource(spark, source_dir).prices(), keep_arrival=True)
 
 
-def upsert_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_latest_prices(spark: SparkSession, source_dir: str,
+                         root: str | None = None) -> DataFrame:
     """Merge the staged price feed, in two arrival batches, into the stored staged table."""
     staged = _staged_with_arrival(spark, source_dir)
     cut = ntz_literal(ARRIVAL_CUT)
     batches = [staged.where(F.col("received_at") < cut), staged.where(F.col("received_at") >= cut)]
-    table = refresh.upsert_batches(spark, batches, f"{run_dir(spark, 'upsert')}/stg_market_prices")
+    path = f"{root or run_dir(spark, 'upsert')}/stg_market_prices"
+    for batch in batches:
+        table = refresh.upsert_prices(spark, batch, path)
     return table.select("date", "product_name", "region_name", "avg_price", "received_at")
 
 
-def refresh_mart_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_mart_incrementally(spark: SparkSession, source_dir: str,
+                               root: str | None = None) -> DataFrame:
     """Store the price mart from rows received before the cut, then rebuild only the
     months touched by the rows received after it; the stored mart."""
     from cropmart.operators import warehouse
@@ -119,17 +132,12 @@ def refresh_mart_incrementally(spark: SparkSession, source_dir: str) -> DataFram
     prices = _staged_with_arrival(spark, source_dir)
     cut = ntz_literal(ARRIVAL_CUT)
     old, new = prices.where(F.col("received_at") < cut), prices.where(F.col("received_at") >= cut)
-    path = f"{run_dir(spark, 'incremental')}/mart_market"
-    refresh.write_market_mart(warehouse.build_fact(old, w.staged_weather, w.staged_production), path)
-    # Read only the touched months of every feed: the month list is small and
-    # its prefix tests on the raw date text are pushed into the scans.
-    months = refresh.touched_month_keys(new)
-    src = w.source
-    cut_prices = staging.stage_prices(refresh.raw_month_filter(src.prices(), months),
-                                      keep_arrival=True)
-    cut_weather = staging.stage_weather(refresh.raw_month_filter(src.weather(), months))
-    cut_harvest = staging.stage_production(refresh.raw_month_filter(src.harvest(), months))
-    refresh.refresh_touched_months(new, cut_prices, cut_weather, cut_harvest, path)
+    path = f"{root or run_dir(spark, 'incremental')}/mart_market"
+    if stored_table(spark, path) is None:
+        refresh.write_market_mart(
+            warehouse.build_fact(old, w.staged_weather, w.staged_production), path)
+    refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather,
+                                   w.staged_production, path)
     return refresh.read_market_mart(spark, path)
 
 

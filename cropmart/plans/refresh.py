@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.operators import marts, staging, warehouse
 from cropmart.operators.marts import MARKET_COLUMNS
-from cropmart.operators.upsert import merge_latest
+from cropmart.operators.common import any_null
+from cropmart.operators.upsert import PRICE_GRAIN, merge_latest
 from cropmart.operators.warehouse import FACT_COLUMNS
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.schemas import FEEDS
-from cropmart.sources.sinks import for_partitioned_write, publish_view, write_counted
-from cropmart.sources.versioned import VersionedTable
+from cropmart.sources.sinks import for_partitioned_write, publish_view, stored_table, write_counted
 
 REFRESH_SCHEMA = "layer string, table_name string, rows bigint"
 
@@ -37,7 +37,8 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
     ``fmt="csv"``, headered CSV read by header name.  The run is appended to
     ``root/logs/job_runs``: SUCCESS with feed rows read and fact rows
     written, or FAILED with 0 written, after which the error is raised and
-    tables not yet rebuilt keep their previous versions.
+    tables not yet rebuilt keep their previous versions.  A missing feed is
+    skipped as long as an earlier run landed it.
     """
     root = root.rstrip("/")
     log = OpsLog(spark, f"{root}/logs")
@@ -47,12 +48,12 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
     try:
         landed = land_feeds(spark, feeds, f"{root}/raw", fmt).collect()
         for r in landed:
-            if r.status != "LOADED":
-                raise FileNotFoundError(f"feed {r.table_name} is missing")
-            report.append(("raw", r.table_name, r.rows))
-        read_rows = sum(r.rows for r in landed)
+            if r.status == "LOADED":
+                report.append(("raw", r.table_name, r.rows))
+        read_rows = sum(r.rows for r in landed if r.status == "LOADED")
+        # A skipped feed keeps its earlier raw table; without one, reading it fails the run.
         raw = {name: spark.read.parquet(f"{root}/raw/{name}") for name in FEEDS}
-        stamp = as_of or _now()
+        stamp = as_of or dt.datetime.now(dt.timezone.utc)
         staged = {
             "stg_market_prices": staging.stage_prices(raw["crop_prices"], stamp),
             "stg_weather": staging.stage_weather(raw["weather_readings"], stamp),
@@ -81,7 +82,7 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
             report.append(("mart", name, write_counted(monthly.select(*cols),
                                                        f"{root}/marts/{name}")))
     except Exception as err:
-        log.record_run(job_name, start, _now(), "FAILED", read_rows, 0, repr(err)[:4000])
+        log.record_run(job_name, start, _now(), "FAILED", read_rows, 0, repr(err))
         raise
     log.record_run(job_name, start, _now(), "SUCCESS", read_rows, fact_rows)
     return spark.createDataFrame(report, REFRESH_SCHEMA)
@@ -91,70 +92,67 @@ def _year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
 
 
-def write_market_mart(fact: DataFrame, path: str) -> int:
-    """Store the price mart partitioned by year and month."""
-    return write_counted(marts.market_mart(fact), path, partition_by=["year", "month"])
+def write_market_mart(fact: DataFrame, path: str, replace_all: bool = True) -> int:
+    """Store the price mart partitioned by year and month, few files in each.
 
-
-def refresh_touched_months(new_prices: DataFrame, all_prices: DataFrame, weather: DataFrame,
-                           production: DataFrame, mart_path: str,
-                           as_of: dt.datetime | None = None) -> int:
-    """Recompute only the (year, month) partitions that ``new_prices`` touch.
-
-    The touched months (a NULL date forms its own month) select the price
-    rows to rebuild from; weather and production are cut to the same months
-    before the joins.  Dynamic partition overwrite replaces exactly those
-    month folders and leaves every other stored month as it was, so running
-    again with the same new rows changes nothing.  The touched-month list is
-    bounded by the calendar, so it is broadcast.
+    With ``replace_all=False`` only the months that ``fact`` holds are replaced.
     """
-    touched = _year_month(new_prices).select("year", "month").distinct()
-    t = F.broadcast(touched.select(F.col("year").alias("__y"), F.col("month").alias("__m")))
-
-    def in_touched(df: DataFrame) -> DataFrame:
-        rows = _year_month(df)
-        cond = rows["year"].eqNullSafe(t["__y"]) & rows["month"].eqNullSafe(t["__m"])
-        return rows.join(t, cond, "left_semi").drop("year", "month")
+    by = ["year", "month"]
+    return write_counted(for_partitioned_write(marts.market_mart(fact), by), path, partition_by=by,
+                         options={} if replace_all else {"partitionOverwriteMode": "dynamic"})
 
-    fact = warehouse.build_fact(in_touched(all_prices), in_touched(weather),
-                                in_touched(production), as_of)
-    return write_counted(marts.market_mart(fact), mart_path, partition_by=["year", "month"],
-                         options={"partitionOverwriteMode": "dynamic"})
 
-
-def touched_month_keys(new_prices: DataFrame) -> list[tuple[int | None, int | None]]:
-    """The (year, month) pairs that new staged price rows touch.
+def touched_month_keys(new_rows: DataFrame) -> list[tuple[int | None, int | None]]:
+    """The (year, month) pairs of the ``date`` of new staged rows.
 
     At most one pair per calendar month plus one for a missing date, so the
     list is small whatever the volume of new rows.
     """
-    rows = _year_month(new_prices).select("year", "month").distinct().collect()
+    rows = _year_month(new_rows).select("year", "month").distinct().collect()
     return [(r.year, r.month) for r in rows]
 
 
-def raw_month_filter(raw: DataFrame, months: list[tuple[int | None, int | None]]) -> DataFrame:
-    """Keep raw feed rows whose ``yyyy-MM-dd`` text falls in the given months.
+def in_months(rows: DataFrame, months: list[tuple[int | None, int | None]],
+              year: Column, month: Column) -> DataFrame:
+    """The rows of some months; the pair (None, None) keeps rows without a date."""
+    wanted = (year * 100 + month).isin([y * 100 + m for y, m in months if y is not None])
+    if any(y is None for y, _ in months):
+        wanted = wanted | year.isNull()
+    return rows.where(wanted)
+
 
-    Prefix tests on the raw text are pushed into the Parquet scan, so row
-    groups of other months are skipped before any row is decoded.  A
-    (None, None) pair keeps rows without a date.
+def refresh_touched_months(months: list[tuple[int | None, int | None]], prices: DataFrame,
+                           weather: DataFrame, production: DataFrame, mart_path: str,
+                           as_of: dt.datetime | None = None) -> int:
+    """Rebuild only the given months of the stored price mart from all staged rows.
+
+    Every staged table is cut to the months before the joins.  Dynamic partition
+    overwrite replaces exactly those month folders and leaves every other stored
+    month as it was, so running again with the same rows changes nothing.
     """
-    cond = F.lit(False)
-    for year, month in months:
-        if year is None or month is None:
-            cond = cond | F.col("date").isNull()
-        else:
-            cond = cond | F.col("date").startswith(f"{year:04d}-{month:02d}")
-    return raw.where(cond)
+    cut = [in_months(df, months, F.year("date"), F.month("date"))
+           for df in (prices, weather, production)]
+    return write_market_mart(warehouse.build_fact(*cut, as_of), mart_path, replace_all=False)
 
 
 def read_market_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MARKET_COLUMNS)
 
 
-def upsert_batches(spark: SparkSession, batches: list[DataFrame], table_root: str) -> DataFrame:
-    """Merge staged price batches, in order, into the versioned staged table."""
-    table = VersionedTable(spark, table_root)
-    for batch in batches:
-        table.commit(merge_latest(table.current(), batch))
-    return table.current()
+def upsert_prices(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Merge staged prices into the table at ``path``, stored by month; the latest arrival wins.
+
+    Only months that the batch touches are read and rewritten.  Each is replaced when its
+    new files are complete, and merging the same batch again changes nothing, so a job
+    that stopped midway is simply run again.
+    """
+    batch = batch.where(~any_null(*PRICE_GRAIN))
+    stored = stored_table(spark, path)
+    if stored is not None:
+        stored = in_months(stored, touched_month_keys(batch), F.col("year"),
+                           F.col("month")).select(*batch.columns)
+    by = ["year", "month"]
+    (for_partitioned_write(_year_month(merge_latest(stored, batch)), by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+    return spark.read.parquet(path).select(*batch.columns)

@@ -8,27 +8,37 @@ from cropmart.operators.marts import MARKET_COLUMNS
 from cropmart.plans import sql_parts as q
 from cropmart.session import run_dir
 from cropmart.sources.schemas import CROP_PRICES
+from cropmart.sources.tables import table_path
 from cropmart.streaming import prices as ps
 
 STAGED_STREAM_COLUMNS = ["product_name", "region_name", "date", "avg_price", "received_at"]
 
 
 def _source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ps.read_feed_stream(spark, source_dir, CROP_PRICES, "crop_prices.parquet")
+    # Written as a pattern, since a stream reads a plain path only if it is a folder.
+    return ps.read_feed_stream(spark, table_path(source_dir, "crop_price[s]"), CROP_PRICES)
 
 
-def stream_staged_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage the price feed as a stream into the staged table; the table's rows."""
-    root = run_dir(spark, "price_stream")
+def stream_staged_prices(spark: SparkSession, source_dir: str,
+                         root: str | None = None) -> DataFrame:
+    """Stage the price feed as a stream into the staged table; the table's rows.
+
+    With the ``root`` of an earlier run the stream goes on where that run ended.
+    """
+    root = root or run_dir(spark, "price_stream")
     query = ps.append_staged(ps.staged_price_stream(_source(spark, source_dir)),
                              f"{root}/stg_market_prices", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/stg_market_prices").select(*STAGED_STREAM_COLUMNS)
 
 
-def stream_monthly_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the monthly price aggregates current while the price feed streams in."""
-    root = run_dir(spark, "mart_stream")
+def stream_monthly_prices(spark: SparkSession, source_dir: str,
+                          root: str | None = None) -> DataFrame:
+    """Keep the monthly price aggregates current while the price feed streams in.
+
+    With the ``root`` of an earlier run the stream goes on where that run ended.
+    """
+    root = root or run_dir(spark, "mart_stream")
     agg = ps.monthly_price_state(ps.staged_price_stream(_source(spark, source_dir)))
     query = ps.keep_mart_current(agg, f"{root}/mart_market", f"{root}/_checkpoint")
     query.awaitTermination()

@@ -50,6 +50,10 @@ class OpsLog:
         df = self._read(self.quality_results_path, QUALITY_RESULTS)
         return df if df is not None else self.spark.createDataFrame([], QUALITY_RESULTS)
 
+    def started(self) -> bool:
+        """Whether any job run is stored yet."""
+        return self._read(self.job_runs_path, JOB_RUNS) is not None
+
     def seed(self, job_runs: DataFrame | None = None,
              quality_results: DataFrame | None = None) -> None:
         """Start the logs from existing records (replacing whatever is stored)."""

@@ -19,7 +19,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              fmt: str = "parquet") -> DataFrame:
+              fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Read one feed with its declared schema.
 
     Parquet columns are bound by name.  A headered CSV is read as text by
@@ -28,7 +28,9 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType | None = None
     so a value that does not parse raises under ANSI mode instead of
     silently turning into NULL.  Text columns keep the CSV distinction
     between an empty field (NULL) and a quoted empty string.  Without a
-    schema, CSV types are inferred.
+    schema, CSV types are inferred.  CSV files are split among tasks; set
+    ``multiline`` only for files whose quoted fields hold line breaks, which
+    one task must then read whole.
     """
     if fmt == "parquet":
         reader = spark.read
@@ -38,9 +40,9 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType | None = None
     if fmt != "csv":
         raise ValueError(f"unsupported feed format: {fmt}")
     if schema is None:
-        return spark.read.csv(path, header=True, inferSchema=True)
+        return spark.read.csv(path, header=True, inferSchema=True, multiLine=multiline)
     from pyspark.sql import functions as F
-    text = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"',
+    text = spark.read.csv(path, header=True, inferSchema=False, multiLine=multiline, escape='"',
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
@@ -55,27 +57,6 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType | None = None
     return text.select(*cols)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None,
-           by: list[str] | None = None) -> DataFrame:
-    """Hash-spread ``df`` when its scan has fewer partitions than the cluster has cores.
-
-    A feed written as one large Parquet row group is read by a single task,
-    which would then clean, join and pre-aggregate every row alone.  Below
-    ``min_partitions`` (default: the session's parallelism) the rows are
-    hash-partitioned by ``by`` (default: all columns), which is deterministic
-    (a retried task rebuilds the same partitions); an arrival timestamp makes
-    a cheap, nearly unique key, so the spread is even whatever the skew of
-    products or regions.  A large feed already has
-    many splits and is returned untouched, so at scale this adds no shuffle.
-    Filters and column pruning still reach the scan through the repartition.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *[df[c] for c in (by or df.columns)])
-
-
 @dataclass(frozen=True)
 class TableSource:
     """The named input tables under one folder, each read with its declared schema."""
@@ -89,20 +70,15 @@ class TableSource:
     def table(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.path(name), SCHEMAS.get(name))
 
-    def feed(self, name: str) -> DataFrame:
-        """A feed, spread over the cluster's cores when its scan yields too few tasks."""
-        df = self.table(name)
-        return spread(df, by=["received_at"] if "received_at" in df.columns else None)
-
     # Shorthands for the tables every job uses.
     def prices(self) -> DataFrame:
-        return self.feed("crop_prices")
+        return self.table("crop_prices")
 
     def weather(self) -> DataFrame:
-        return self.feed("weather_readings")
+        return self.table("weather_readings")
 
     def harvest(self) -> DataFrame:
-        return self.feed("harvest_reports")
+        return self.table("harvest_reports")
 
     def catalog(self) -> DataFrame:
         return self.table("crop_catalog")

@@ -22,7 +22,10 @@ from cropmart.operators.marts import MARKET_COLUMNS
 def read_feed_stream(spark: SparkSession, folder: str, schema: T.StructType,
                      file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder`` (optionally matching a glob)."""
+    """Stream the Parquet files of ``folder``, which may be a pattern.
+
+    A pattern matches single files as well as folders of files.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

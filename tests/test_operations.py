@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cropmart.operators.upsert import merge_latest
 from cropmart.plans import ops_jobs as xj
@@ -66,7 +67,7 @@ def test_failed_refresh_is_logged_and_raises(spark, small_dir):
     feeds = {"crop_prices": table_path(small_dir, "crop_prices"),
              "weather_readings": os.path.join(root, "missing.parquet"),
              "harvest_reports": table_path(small_dir, "harvest_reports")}
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         refresh.full_refresh(spark, feeds, root)
     (run,) = OpsLog(spark, f"{root}/logs").job_runs().collect()
     assert run.status == "FAILED" and run.records_written == 0
@@ -107,9 +108,9 @@ def test_incremental_refresh_rerun_changes_nothing(spark, small_dir, duck):
     path = os.path.join(tempfile.mkdtemp(prefix="cropmart-inc-"), "mart")
     from cropmart.operators import warehouse
     refresh.write_market_mart(warehouse.build_fact(old, w.staged_weather, w.staged_production), path)
-    refresh.refresh_touched_months(new, prices, w.staged_weather, w.staged_production, path)
+    refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather, w.staged_production, path)
     once = refresh.read_market_mart(spark, path).collect()
-    refresh.refresh_touched_months(new, prices, w.staged_weather, w.staged_production, path)
+    refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather, w.staged_production, path)
     twice = refresh.read_market_mart(spark, path).collect()
     assert rows_of(once) == rows_of(twice) == rows_of(w.market.collect())
 
@@ -131,17 +132,65 @@ def test_stored_warehouse_serves_reports_like_the_lazy_one(spark, small_dir):
     assert fact_2021.count() == lazy.fact.where(F.year("date") == 2021).count()
 
 
-def test_month_filter_reaches_the_scan_and_keeps_months(spark, small_dir):
-    from cropmart.sources.tables import TableSource
-    raw = TableSource(spark, small_dir).table("crop_prices")
-    cut = refresh.raw_month_filter(raw, [(2021, 3), (None, None)])
-    plan = cut._jdf.queryExecution().executedPlan().toString()
-    assert "StringStartsWith(date,2021-03)" in plan
-    got = cut.select("date").collect()
-    assert got and all(r.date is None or r.date.startswith("2021-03") for r in got)
-    want = raw.where(F.col("date").startswith("2021-03") | F.col("date").isNull()).count()
-    assert len(got) == want
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
 
+def test_missing_feed_keeps_its_earlier_raw_table(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="cropmart-skip-")
+    feeds = {n: table_path(small_dir, n) for n in ("crop_prices", "weather_readings", "harvest_reports")}
+    first = {r.table_name: r.rows for r in refresh.full_refresh(spark, feeds, root).collect()}
+    feeds["weather_readings"] = os.path.join(root, "missing.parquet")
+    second = {r.table_name: r.rows for r in refresh.full_refresh(spark, feeds, root).collect()}
+    assert second == {k: v for k, v in first.items() if k != "weather_readings"}
+
+
+def test_refresh_stamp_is_the_time_in_any_zone(spark, small_dir, monkeypatch):
+    import time
+    monkeypatch.setenv("TZ", "Africa/Nairobi")
+    time.tzset()
+    try:
+        root = tempfile.mkdtemp(prefix="cropmart-zone-")
+        feeds = {n: table_path(small_dir, n) for n in ("crop_prices", "weather_readings", "harvest_reports")}
+        before = time.time()
+        refresh.full_refresh(spark, feeds, root)
+        stamps = [c for c, t in spark.read.parquet(f"{root}/warehouse/fact_agri").dtypes if t == "timestamp"]
+        (value,) = spark.read.parquet(f"{root}/warehouse/fact_agri").select(
+            F.unix_timestamp(stamps[0]).alias("t")).distinct().collect()
+        assert before - 2 <= value.t <= time.time() + 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_upsert_rewrites_only_touched_months(spark):
+    # Made-up prices: three months, a correction of one, and a stop before the second merge.
+    schema = "date date, product_name string, region_name string, avg_price double, received_at timestamp_ntz"
+    row = lambda month, price, day: (dt.date(2024, month, 1), "Maize", "A", price, dt.datetime(2025, 1, day))
+    path = os.path.join(tempfile.mkdtemp(prefix="cropmart-upsert-"), "prices")
+    refresh.upsert_prices(spark, spark.createDataFrame([row(1, 1.0, 1), row(2, 2.0, 1), row(3, 3.0, 1)], schema), path)
+    before = _files(path)
+    fix = spark.createDataFrame([row(2, 9.0, 2), row(2, 5.0, 1)], schema)
+    failing = fix.withColumn("avg_price", F.when(F.col("avg_price") > 8, F.raise_error(F.lit("stopped")))
+                             .otherwise(F.col("avg_price")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        refresh.upsert_prices(spark, failing, path)
+    assert _files(path) == before
+    for _ in range(2):
+        rows = refresh.upsert_prices(spark, fix, path).collect()
+        assert sorted((r.date.month, r.avg_price) for r in rows) == [(1, 1.0), (2, 9.0), (3, 3.0)]
+    kept = {f for f in before if "month=2" not in f}
+    assert kept < _files(path) and len(_files(path)) == 3
+
+
+def test_jobs_go_on_from_their_root(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="cropmart-root-")
+    once = xj.append_job_run(spark, small_dir, f"{root}/log").count()
+    assert xj.append_job_run(spark, small_dir, f"{root}/log").count() == once + 1
+    first = rows_of(xj.upsert_latest_prices(spark, small_dir, root).collect())
+    assert rows_of(xj.upsert_latest_prices(spark, small_dir, root).collect()) == first
+    first = rows_of(xj.refresh_mart_incrementally(spark, small_dir, root).collect())
+    assert rows_of(xj.refresh_mart_incrementally(spark, small_dir, root).collect()) == first
 
 def test_refresh_from_csv_feeds_equals_parquet_refresh(spark, small_dir):
     from cropmart.sources.sinks import write_feed_csv

@@ -47,3 +47,13 @@ def test_restart_after_stop_loses_and_repeats_nothing(spark, small_dir):
     assert_same(staged, con, stj.STREAM_STAGED_PRICES_SQL)
     mart = spark.read.parquet(f"{out}/mart")
     assert_same(mart, con, stj.STREAM_MONTHLY_PRICES_SQL)
+
+
+def test_feed_in_several_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="cropmart-files-")
+    feed = spark.read.schema(CROP_PRICES).parquet(table_path(small_dir, "crop_prices"))
+    feed.repartition(3).write.parquet(table_path(folder, "crop_prices"))
+    con = duck_for(small_dir)
+    assert_same(stj.stream_staged_prices(spark, folder, f"{folder}/staged"), con, stj.STREAM_STAGED_PRICES_SQL)
+    assert_same(stj.stream_monthly_prices(spark, folder), con, stj.STREAM_MONTHLY_PRICES_SQL)
+    assert_same(stj.stream_staged_prices(spark, folder, f"{folder}/staged"), con, stj.STREAM_STAGED_PRICES_SQL)
