@@ -11,8 +11,9 @@ with its square, so links are found in two steps that lose none:
 
 1. Every member is compared with the member closest to the bucket's majority signature.
    Links are confirmed on the full sets, and linked documents form components.
-2. Only members of one bucket that are still in different components are compared with
-   each other, again by signature first and then on the full sets.
+2. Members of one bucket that are still in different components, and whose signatures allow
+   a link, are compared with each other by what sets them apart from the typical member.
+   Only links between components leave this step, never pairs that were merely compared.
 
 Documents with equal sets count as one from the start.  Buckets larger than ``BLOCK``
 are spread over tasks by blocks and pairs of blocks.
@@ -155,23 +156,112 @@ def _pivots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield typical(previous, True)
 
 
+def _in_blocks(rows: DataFrame, group: str, counts: DataFrame) -> DataFrame:
+    """Spread groups of more than ``BLOCK`` rows over every pair of their blocks, sorted."""
+    by = [group, "block_a", "block_b"]
+    return (rows.join(counts, group)
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("block_a", F.least("block", "other"))
+            .withColumn("block_b", F.greatest("block", "other")).drop("blocks", "other")
+            .repartition(*by).sortWithinPartitions(*by))
+
+
 def _apart(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of one bucket in different components whose signatures allow a link."""
+    """Members of a bucket whose signature allows a link to another component in it."""
     by = ["key", "block_a", "block_b"]
     for rows in whole_runs(batches, by):
         quick = np.ascontiguousarray(rows[["quick1", "quick2"]].to_numpy())
-        ids, size, component, block = (rows[c].to_numpy()
-                                       for c in ("id", "size", "component", "block"))
-        starts, pairs = starts_of(rows, by), []
+        size, component = rows["size"].to_numpy(), rows["component"].to_numpy()
+        starts, possible = starts_of(rows, by), np.zeros(len(rows), bool)
         for start, end in zip(starts, np.append(starts[1:], len(rows))):
             for at in range(start, end, 256):
                 a, b = np.arange(at, min(at + 256, end))[:, None], np.arange(start, end)[None, :]
-                crosses = (rows["block_a"][start] == rows["block_b"][start]) | (block[a] != block[b])
-                i, j = np.nonzero((component[a] != component[b]) & (ids[a] < ids[b]) & crosses
-                                  & _can_link(quick[a], quick[b], size[a], size[b]))
-                pairs.append(np.stack([ids[at + i], ids[start + j]], axis=1))
-        if pairs:
-            yield pd.DataFrame(np.concatenate(pairs), columns=["a", "b"]).drop_duplicates()
+                possible[at:at + 256][:len(a)] |= (
+                    (component[a] != component[b])
+                    & _can_link(quick[a], quick[b], size[a], size[b])).any(axis=1)
+        yield rows.loc[possible, ["pivot", "id", "component"]].drop_duplicates()
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """What tells each ``id`` from its ``pivot``: the shingles that only one of them has."""
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles_of = Shingler(shingle_words)
+        last, one = None, None
+        for batch in batches:
+            rows = []
+            for pivot, text, other in zip(batch["pivot"], batch["text_a"], batch["text_b"]):
+                if pivot != last:
+                    last, one = pivot, shingles_of(text)
+                two = shingles_of(other)
+                only = np.setxor1d(one, two, assume_unique=True).astype(np.uint32)
+                rows.append((len(two), only.tobytes()))
+            yield batch[["pivot", "id", "component"]].assign(
+                **dict(zip(("size", "only"), zip(*rows))))
+
+    return _with_texts(pairs, "pivot", "id", texts).mapInPandas(
+        compare, "pivot long, id long, component long, size long, only binary")
+
+
+def link_components(ids: np.ndarray, component: np.ndarray, size: np.ndarray,
+                    only: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links between different components of sets given by their difference from one set.
+
+    Two sets differ in what exactly one of their differences holds.  An index of the
+    differences gives these counts for one set and all others at once; elements of more than
+    half of them are turned round first, which changes no count and keeps the index short.
+    One link from a set to each other component is enough.
+    """
+    n = len(ids)
+    owner = np.repeat(np.arange(n), [len(o) for o in only])
+    _, element = np.unique(np.concatenate(only), return_inverse=True)
+    often = np.bincount(element) > n / 2
+    if often.any():
+        row = np.cumsum(often) - 1
+        missing = np.ones((often.sum(), n), bool)
+        common = often[element]
+        missing[row[element[common]], owner[common]] = False
+        turned, lacking = np.nonzero(missing)
+        element = np.append(element[~common], np.flatnonzero(often)[turned])
+        owner = np.append(owner[~common], lacking)
+    own = np.bincount(owner, minlength=n)
+    element = element[np.argsort(owner, kind="stable")]
+    ends, owner = np.cumsum(own), np.sort(owner)
+    by_element = np.argsort(element, kind="stable")
+    holders, listed = owner[by_element], np.bincount(element, minlength=1)
+    until = np.cumsum(listed)
+    labels, members = np.unique(component, return_counts=True)
+    links = []
+    for i in np.flatnonzero(component != labels[members.argmax()]):
+        mine = element[ends[i] - own[i]:ends[i]]
+        lengths = listed[mine]
+        at = np.repeat(until[mine] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        both = np.bincount(holders[at], minlength=n)
+        differ = own[i] + own - 2 * both
+        total = size[i] + size
+        near = np.flatnonzero((100 * (total - differ) >= SIMILARITY * (total + differ))
+                              & (component != component[i]))
+        _, first = np.unique(component[near], return_index=True)
+        links += [(ids[i], ids[j]) for j in near[first]]
+    return links
+
+
+def _between(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    by = ["pivot", "block_a", "block_b"]
+    for rows in whole_runs(batches, by):
+        ids, component, size = (rows[c].to_numpy() for c in ("id", "component", "size"))
+        only = [np.frombuffer(o, np.uint32) for o in rows["only"]]
+        starts, links = starts_of(rows, by), []
+        for start, end in zip(starts, np.append(starts[1:], len(rows))):
+            part = slice(start, end)
+            links += link_components(ids[part], component[part], size[part], only[part])
+        if links:
+            yield pd.DataFrame(links, columns=["a", "b"]).drop_duplicates()
+
+
+def _with_texts(pairs: DataFrame, a: str, b: str, texts: DataFrame) -> DataFrame:
+    return (pairs.join(texts.select(F.col("id").alias(a), F.col("text").alias("text_a")), a)
+            .join(texts.select(F.col("id").alias(b), F.col("text").alias("text_b")), b))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -189,9 +279,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
                 links.append(100 * shared >= SIMILARITY * (len(one) + len(two) - shared))
             yield batch.loc[links, ["a", "b"]]
 
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInPandas(similar, "a long, b long"))
+    return _with_texts(pairs, "a", "b", texts).mapInPandas(similar, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
@@ -229,21 +317,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     links = stored(_confirm(first, texts, shingle_words), "first-links")
     components = connected_components(links)
 
-    labelled = stored(shared.drop("pivot", "close").join(components, "id", "left").withColumn(
+    labelled = stored(shared.drop("close").join(components, "id", "left").withColumn(
         "component", F.coalesce("component", "id")), "labelled")
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
     mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high"),
-                                         F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-             .where("low != high").select("key", "blocks"))
-    blocks = (labelled.join(mixed, "key")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                        F.col("blocks") - 1)))
-              .withColumn("block_a", F.least("block", "other"))
-              .withColumn("block_b", F.greatest("block", "other")).drop("blocks", "other"))
-    by = ["key", "block_a", "block_b"]
-    rest = (blocks.repartition(*by).sortWithinPartitions(*by)
-            .mapInPandas(_apart, "a long, b long").distinct())
+                                         F.min("pivot").alias("pivot"), blocks)
+             .where("low != high").select("key", "pivot", "blocks"))
+    apart = stored(_in_blocks(labelled.drop("pivot"), "key", mixed)
+                   .mapInPandas(_apart, "pivot long, id long, component long").distinct(), "apart")
+    rest = (_in_blocks(_differences(apart, texts, shingle_words), "pivot",
+                       apart.groupBy("pivot").agg(blocks))
+            .mapInPandas(_between, "a long, b long").distinct())
     more = stored(_confirm(rest, texts, shingle_words), "more-links")
     if not more.isEmpty():
         components = connected_components(links.union(more))

@@ -73,3 +73,18 @@ def test_signature_distance_estimates_similarity():
     differ = [(nd.signature(values[i:i + 900]) != nd.signature(values[i + 100:i + 1000])).sum()
               for i in range(0, 2000, 50)]
     assert 3 < np.mean(differ) < 10
+
+
+def test_links_between_components_from_differences():
+    rng = np.random.default_rng(8)
+    pivot = set(range(50))
+    sets = [{int(v) for v in rng.choice(70, rng.integers(30, 50), replace=False)} for _ in range(20)]
+    sets += [set(sets[i]) ^ {100 + i} for i in range(5)]
+    component = np.array([*range(20), 0, 1, 30, 31, 32])
+    only = [np.array(sorted(s ^ pivot), np.uint32) for s in sets]
+    links = nd.link_components(np.arange(25), component, np.array([len(s) for s in sets]), only)
+    similar = lambda i, j: 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
+    expected = {frozenset((component[i], component[j])) for i in range(25) for j in range(i)
+                if component[i] != component[j] and similar(i, j)}
+    assert {frozenset((component[i], component[j])) for i, j in links} == expected
+    assert all(similar(i, j) for i, j in links)
