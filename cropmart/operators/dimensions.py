@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions import date_id
-from cropmart.operators.common import any_null, left_join
+from cropmart.operators.common import left_join
 from cropmart.operators.ids import sequential_ids
 
 STAR_COLUMNS = ["date", "year", "quarter", "month", "product_name", "region_name", "country",
@@ -98,13 +98,15 @@ def star_join(fact_star: DataFrame, dim_date: DataFrame, products: DataFrame,
 def star_rows(fact_unfilled: DataFrame, regions: DataFrame) -> DataFrame:
     """The rows ``star_join`` yields, computed straight from the name-keyed fact.
 
+    ``fact_unfilled`` must be built from price rows that have a product and a region;
+    asking for that in the raw feed is cheaper than asking it of the cleaned names.
     Every non-NULL name of the fact has an id in its dimension and every
     non-NULL date lies in the calendar, so the star join keeps exactly the
     fact rows whose date, product and region are all present.  Reading them
     directly saves the name-to-id lookups and the joins back, leaving one
     join for the region's country (NULL for names outside the master list).
     """
-    rows = fact_unfilled.where(~any_null("date", "product_name", "region_name"))
+    rows = fact_unfilled.where(F.col("date").isNotNull())
     country = _lookup(regions.select("region_id", "region_name", "country"),
                       "region_name", "region_id", "country").select("region_name", "country")
     joined = rows.join(country, "region_name", "left")

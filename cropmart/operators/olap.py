@@ -124,7 +124,7 @@ def star_dice(star: DataFrame, products: Sequence[str], regions: DataFrame | Seq
     rows = star.where(F.col("product_name").isin(list(products)) & (F.col("year") == year))
     if isinstance(regions, DataFrame):
         names = regions.select(F.col(regions.columns[0]).alias("region_name"))
-        rows = rows.join(F.broadcast(names), "region_name", "left_semi")
+        rows = rows.join(names, "region_name", "left_semi")
     else:
         rows = rows.where(F.col("region_name").isin(list(regions)))
     return (rows.select("date", "product_name", "region_name", "price", "quantity",

@@ -37,7 +37,7 @@ def dice(df: DataFrame, filters: dict[str, Sequence | DataFrame]) -> DataFrame:
     for column, allowed in filters.items():
         if isinstance(allowed, DataFrame):
             names = allowed.select(F.col(allowed.columns[0]).alias(column))
-            out = out.join(F.broadcast(names), column, "left_semi").select(*df.columns)
+            out = out.join(names, column, "left_semi").select(*df.columns)
         else:
             out = out.where(F.col(column).isin(list(allowed)))
     return out
@@ -143,7 +143,7 @@ def pivot_prices(mart: DataFrame, product: str, regions: DataFrame,
     labels = list(labels)
     base = (mart.where((F.col("product_name") == F.lit(product))
                        & F.col("year").isNotNull() & F.col("month").isNotNull())
-            .join(F.broadcast(regions.select("label", "region_name")), "region_name"))
+            .join(regions.select("label", "region_name"), "region_name"))
     wide = base.groupBy("year", "month").pivot("label", labels).agg(mean_double("avg_price"))
     some_value = F.greatest(*[F.col(c).isNotNull().cast("int") for c in labels]) > 0
     return wide.where(some_value).select("year", "month", *[F.col(c) for c in labels])

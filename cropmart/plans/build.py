@@ -8,6 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cropmart.operators import dimensions, marts, staging, warehouse
+from cropmart.session import run_dir
+from cropmart.sources.sinks import publish_table
 from cropmart.sources.tables import TableSource
 
 
@@ -104,20 +106,33 @@ class Warehouse:
         return dimensions.region_dimension(self.source.regions(), self.staged_prices,
                                            self.staged_weather, self.staged_production)
 
+    @cached_property
+    def stored_dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """The keyed products and regions, each built once and stored.
+
+        Spark judges a derived table by the size of the feeds behind it, a stored one by
+        its own, so joins to these broadcast them as long as they are really small.
+        """
+        root = run_dir(self.spark, "dimensions")
+        return (publish_table(self.dim_product_keyed, f"{root}/products"),
+                publish_table(self.dim_region, f"{root}/regions"))
+
     @cached_property
     def fact_star(self) -> DataFrame:
-        return dimensions.star_fact(self.fact_unfilled, self.dim_product_keyed, self.dim_region)
+        return dimensions.star_fact(self.fact_unfilled, *self.stored_dimensions)
 
     @cached_property
     def star_joined(self) -> DataFrame:
         """Star rows through the ID-keyed fact and its dimensions."""
-        return dimensions.star_join(self.fact_star, self.dim_date, self.dim_product_keyed,
-                                    self.dim_region)
+        return dimensions.star_join(self.fact_star, self.dim_date, *self.stored_dimensions)
 
     @cached_property
     def star(self) -> DataFrame:
         """Star rows read straight from the name-keyed fact (same rows, fewer joins)."""
-        return dimensions.star_rows(self.fact_unfilled, self.source.regions())
+        named = self.source.prices().dropna(subset=["date", "product", "region"])
+        fact = warehouse.build_fact(staging.stage_prices(named, self.as_of), self.staged_weather,
+                                    self.staged_production, self.as_of, fill_quantity=None)
+        return dimensions.star_rows(fact, self.source.regions())
 
 
 class StoredWarehouse(Warehouse):

@@ -107,14 +107,16 @@ def _num(col: str) -> str:
 
 _TYPED = f"""WITH tp AS (
   SELECT {q.clean('product')} AS product_name, {q.clean('region')} AS region_name,
-         CAST(date AS DATE) AS date, {_num('price')} AS avg_price FROM crop_prices),
+         CAST(date AS DATE) AS date, {_num('price')} AS avg_price, received_at
+  FROM crop_prices),
 tw AS (
   SELECT {q.clean('region')} AS region_name, CAST(date AS DATE) AS date,
-         {_num('temperature')} AS temperature, {_num('rainfall')} AS rainfall
+         {_num('temperature')} AS temperature, {_num('rainfall')} AS rainfall, received_at
   FROM weather_readings),
 th AS (
   SELECT {q.clean('product')} AS product_name, {q.clean('region')} AS region_name,
-         CAST(date AS DATE) AS date, CAST(round_even(quantity, 0) AS INTEGER) AS quantity
+         CAST(date AS DATE) AS date, CAST(round_even(quantity, 0) AS INTEGER) AS quantity,
+         received_at
   FROM harvest_reports)"""
 
 

@@ -78,3 +78,12 @@ def test_quantiles_within_rank_error(spark, sf_dir):
           & (F.col("m_hi") > F.col("m_lo")) & (F.col("p_hi") > F.col("p_lo"))))
     assert bad.count() == 0
     assert got.count() == prices.select("product_name", "year", "month").distinct().count()
+
+
+def test_dimensions_are_judged_by_their_own_size(spark, sf_dir):
+    """Both dimensions are joined by broadcast, although the feeds behind them are larger."""
+    from cropmart.plans.build import Warehouse
+    w = Warehouse(spark, sf_dir)
+    for dim in w.stored_dimensions:
+        size = dim._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        assert int(str(size)) < 20_000
