@@ -143,8 +143,8 @@ class StoredWarehouse(Warehouse):
     Reports and OLAP statements take DataFrames, so they run unchanged on
     the stored tables: the fact (partitioned by year; :meth:`fact_for_years`
     reads only the wanted year folders), the combined monthly table and
-    both marts.  Staging and
-    the star schema still derive from the landed raw tables.
+    both marts.  The star rows come from the stored fact too; staging still
+    derives from the landed raw tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, source_root: str,
@@ -169,6 +169,17 @@ class StoredWarehouse(Warehouse):
         return (self._read("warehouse/fact_agri").where(F.col("year").isin(list(years)))
                 .select(*FACT_COLUMNS))
 
+    @cached_property
+    def fact_unfilled(self) -> DataFrame:
+        from pyspark.sql import functions as F
+        stored = self._read("warehouse/fact_agri")
+        return stored.withColumn("quantity", F.col("reported_quantity")).select(*self.fact.columns)
+
+    @cached_property
+    def star(self) -> DataFrame:
+        return dimensions.star_rows(self.fact_unfilled.dropna(subset=["product_name", "region_name"]),
+                                    self.source.regions())
+
     @cached_property
     def dim_product(self) -> DataFrame:
         return self._read("warehouse/dim_product")

@@ -61,8 +61,11 @@ def full_refresh(spark: SparkSession, feeds: dict[str, str], root: str,
         }
         for name, df in staged.items():
             report.append(("staging", name, publish_view(df, name).count()))
-        fact = warehouse.build_fact(staged["stg_market_prices"], staged["stg_weather"],
-                                    staged["stg_production"], stamp)
+        # The star schema needs to tell a missing harvest report from a harvest of 0.
+        fact = warehouse.build_fact(
+            staged["stg_market_prices"], staged["stg_weather"], staged["stg_production"], stamp,
+            fill_quantity=None).withColumn("reported_quantity", F.col("quantity")).withColumn(
+            "quantity", F.coalesce("quantity", F.lit(0)))
         fact_path = f"{root}/warehouse/fact_agri"
         fact_rows = write_counted(for_partitioned_write(fact.withColumn("year", F.year("date")),
                                                         ["year"], ["date"]),
