@@ -31,8 +31,11 @@ LENGTH = 100
 GRAM = 32
 #: Windows handled at a time in a long text, and bytes of segments in one merge and shard.
 SLICE = 1 << 20
-MERGE_BYTES, SHARD_BYTES = 1 << 21, 1 << 19
+MERGE_BYTES, SHARD_BYTES, MOST_SHARDS = 1 << 21, 1 << 19, 250
 RUN_ROWS = 100_000
+#: An anchor in more than one of ``FREQUENT`` documents, judged by one document in ``SAMPLED``,
+#: is dealt to ``PLACES`` places.  A text has few anchors, so few can be that frequent.
+SAMPLED, FREQUENT, PLACES = 50, 200, 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
@@ -106,28 +109,24 @@ def _segment_rows(found: list[tuple]) -> pd.DataFrame:
 def _shared_anchors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Segments equal to an earlier one (``whole``), and first ones with a rival.
 
-    The first and last anchor of a partition, or of a very long run, may go on elsewhere;
-    their first segments are always passed on to be compared.
+    Frequent anchors are dealt to several places, and very long runs are cut; the first
+    segments of such a part are always passed on to be compared.
     """
-    def compare(rows: pd.DataFrame, edge: bool) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame, part: bool) -> pd.DataFrame:
         anchors, contents = starts_of(rows, ["anchor"]), starts_of(rows, ["anchor", "content"])
         whole = np.ones(len(rows), bool)
         whole[contents] = False
         different = np.add.reduceat(~whole, anchors, dtype=np.int64)
-        rivals = different > 1
-        rivals[[0, -1]] |= edge
+        rivals = (different > 1) | (rows["place"].to_numpy()[anchors] >= 0) | part
         rivals = np.repeat(rivals, np.diff(np.append(anchors, len(rows))))
         kept = whole | rivals
-        return rows.assign(whole=whole)[kept].drop(columns="content")
+        return rows.assign(whole=whole)[kept].drop(columns=["content", "place"])
 
-    previous, first = None, True
+    cut = False
     for rows in whole_runs(batches, ["anchor"], RUN_ROWS):
-        if previous is not None:
-            yield compare(previous, first or len(previous) >= RUN_ROWS)
-            first = len(previous) >= RUN_ROWS
-        previous = rows
-    if previous is not None:
-        yield compare(previous, True)
+        one = len(rows) >= RUN_ROWS and rows["anchor"].iloc[0] == rows["anchor"].iloc[-1]
+        yield compare(rows, one or cut)
+        cut = one
 
 
 def shard_order(data: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -148,17 +147,17 @@ def shard_order(data: np.ndarray, following: np.ndarray) -> np.ndarray:
         jump, depth = jump[jump], depth * 2
 
 
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the rows of several shards by their first ``depth`` symbols.
+def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave the rows of several shards by what ``rounds`` symbols in a row tell.
 
-    A transform holds, for each row of its shard in order, the two symbols before it.
+    A transform holds the symbol before each row of its shard, in order.
     Returns the shard of every merged row, and the number of its repeated interval.
     """
     symbols = np.concatenate(transforms)
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     interval = np.zeros(len(symbols), np.int32)
     before = np.empty_like(symbols)
-    for _ in range(0, depth, 2):
+    for _ in range(rounds):
         before[np.argsort(shard, kind="stable")] = symbols
         placed = np.argsort(before, kind="stable")
         shard, interval, ordered = shard[placed], interval[placed], before[placed]
@@ -167,6 +166,18 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     return shard, interval
 
 
+def symbols_of(data: np.ndarray, preceding: np.ndarray) -> tuple[np.ndarray, int]:
+    """The bytes before each position as one 16-bit symbol in their order, and how many.
+
+    Four bytes if the data has few enough different fours, which halves the rounds; else two.
+    """
+    one = preceding
+    two = one[one]
+    pair = data[two].astype(np.uint32) << 8 | data[one]
+    used, symbol = np.unique(pair[two] << 16 | pair, return_inverse=True)
+    return (symbol.astype(np.uint16), 4) if len(used) <= 1 << 16 else (pair.astype(np.uint16), 2)
+
+
 def repeated_windows(pieces: list[np.ndarray], doc_ids: np.ndarray, starts: np.ndarray,
                      shard_bytes: int = SHARD_BYTES) -> np.ndarray:
     """For every byte of the joined ``pieces``: does a window start here that starts earlier?
@@ -178,24 +189,20 @@ def repeated_windows(pieces: list[np.ndarray], doc_ids: np.ndarray, starts: np.n
     ends, data = np.cumsum(sizes), np.concatenate(pieces)
     first = np.repeat(ends - sizes, sizes)
     offset = np.arange(len(data)) - first
+    following = np.arange(1, len(data) + 1, dtype=np.int32)
+    following[ends - 1] = ends - sizes
+    preceding = np.empty_like(following)
+    preceding[following] = np.arange(len(data), dtype=np.int32)
+    symbols, width = symbols_of(data, preceding)
     orders, transforms, begin = [], [], 0
-    most_shards = 250
-    shard_bytes = max(shard_bytes, len(data) // most_shards)
+    shard_bytes = max(shard_bytes, len(data) // MOST_SHARDS)
     while begin < len(data):
         end = int(ends[min(np.searchsorted(ends, begin + shard_bytes), len(ends) - 1)])
-        local = np.arange(end - begin, dtype=np.int32)
-        following, wrap = local + 1, first[begin:end] - begin
-        last = np.append(np.flatnonzero(offset[begin + 1:end] == 0), end - begin - 1)
-        following[last] = wrap[last]
-        preceding = np.empty_like(local)
-        preceding[following] = local
-        shard = data[begin:end]
-        order = shard_order(shard, following)
-        one = preceding[order]
-        transforms.append(shard[preceding[one]].astype(np.uint16) << 8 | shard[one])
-        orders.append(order + begin)
+        order = shard_order(data[begin:end], following[begin:end] - begin) + begin
+        orders.append(order)
+        transforms.append(symbols[order])
         begin = end
-    shard, interval = merge_transforms(transforms, LENGTH)
+    shard, interval = merge_transforms(transforms, LENGTH // width)
     row = np.empty(len(data), np.int64)
     row[np.argsort(shard, kind="stable")] = np.concatenate(orders)
     inside = offset[row] <= np.repeat(sizes, sizes)[row] - LENGTH
@@ -235,13 +242,16 @@ def _merged(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _cut_pieces(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
-            data = _bytes_of(text)
-            rows = pd.DataFrame.from_records([w.asDict() if hasattr(w, "asDict") else w
-                                              for w in wanted])
-            ends = rows["start"] + rows["windows"] + LENGTH - 1
-            yield pd.DataFrame({"anchor": rows["anchor"], "doc_id": doc_id, "start": rows["start"],
-                                "piece": [data[a:b].tobytes() for a, b in zip(rows["start"], ends)]})
+        pieces = []
+        for text, starts, windows in zip(batch["text"], batch["starts"], batch["windows"]):
+            data = (text or "").encode("utf-8", "replace")
+            ends = starts + windows + LENGTH - 1
+            pieces += [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        if pieces:
+            yield pd.DataFrame({"anchor": np.concatenate(batch["anchors"].to_numpy()),
+                                "doc_id": np.repeat(batch["doc_id"], batch["starts"].str.len()),
+                                "start": np.concatenate(batch["starts"].to_numpy()),
+                                "piece": pieces})
 
 
 def _without_repeats(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -274,13 +284,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     segment = "doc_id long, anchor long, content long, start long, windows long"
-    order = ["anchor", "content", "doc_id", "start"]
-    shared = stored(texts.mapInPandas(_all_segments, segment)
-                    .repartitionByRange(*order).sortWithinPartitions(*order)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    frequent = (sample.mapInPandas(_all_segments, segment).groupBy("anchor")
+                .agg(F.count_distinct("doc_id").alias("docs"))
+                .where(F.col("docs") > max(20, sample.count() // FREQUENT)).select("anchor"))
+    dealt = texts.mapInPandas(_all_segments, segment).join(
+        F.broadcast(frequent.withColumn("spread", F.lit(True))), "anchor", "left").withColumn(
+        "place", F.when(F.col("spread"), F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))).otherwise(-1))
+    order = ["anchor", "place", "content", "doc_id", "start"]
+    shared = stored(dealt.drop("spread").repartition("anchor", "place").sortWithinPartitions(*order)
                     .mapInPandas(_shared_anchors, "doc_id long, anchor long, start long, "
                                                   "windows long, whole boolean"), "shared")
     wanted = (shared.where("NOT whole").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted")))
+              .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
+              .select("doc_id", F.col("wanted.anchor").alias("anchors"),
+                      F.col("wanted.start").alias("starts"),
+                      F.col("wanted.windows").alias("windows")))
     pieces = texts.join(wanted, "doc_id").mapInPandas(
         _cut_pieces, "anchor long, doc_id long, start long, piece binary")
     merged = (pieces.repartition("anchor").sortWithinPartitions("anchor")
