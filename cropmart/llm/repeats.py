@@ -31,7 +31,7 @@ LENGTH = 100
 GRAM = 32
 #: Windows handled at a time in a long text, and bytes of segments in one merge and shard.
 SLICE = 1 << 20
-MERGE_BYTES, SHARD_BYTES, MOST_SHARDS = 1 << 21, 1 << 19, 250
+MERGE_BYTES, SHARD_BYTES, MOST_SHARDS = 1 << 19, 1 << 18, 8
 RUN_ROWS = 100_000
 #: An anchor in more than one of ``FREQUENT`` documents, judged by one document in ``SAMPLED``,
 #: is dealt to ``PLACES`` places.  A text has few anchors, so few can be that frequent.
@@ -114,12 +114,15 @@ def _shared_anchors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     def compare(rows: pd.DataFrame, part: bool) -> pd.DataFrame:
         anchors, contents = starts_of(rows, ["anchor"]), starts_of(rows, ["anchor", "content"])
-        whole = np.ones(len(rows), bool)
-        whole[contents] = False
-        different = np.add.reduceat(~whole, anchors, dtype=np.int64)
+        place = rows[["doc_id", "start"]].to_numpy()
+        first = np.zeros(len(rows), bool)
+        first[contents] = True
+        # A row that repeats a document is the same place, not a later one.
+        whole = (place != place[contents][np.cumsum(first) - 1]).any(axis=1)
+        different = np.add.reduceat(first, anchors, dtype=np.int64)
         rivals = (different > 1) | (rows["place"].to_numpy()[anchors] >= 0) | part
         rivals = np.repeat(rivals, np.diff(np.append(anchors, len(rows))))
-        kept = whole | rivals
+        kept = whole | (rivals & first)
         return rows.assign(whole=whole)[kept].drop(columns=["content", "place"])
 
     cut = False
@@ -153,16 +156,17 @@ def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndar
     A transform holds the symbol before each row of its shard, in order.
     Returns the shard of every merged row, and the number of its repeated interval.
     """
-    symbols = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    interval = np.zeros(len(symbols), np.int32)
-    before = np.empty_like(symbols)
+    shard = np.repeat(np.arange(len(transforms), dtype=np.int32), [len(t) for t in transforms])
+    interval = np.zeros(len(shard), np.int32 if len(shard) < 1 << 23 else np.int64)
+    before = np.empty(len(shard), np.uint16)
     for _ in range(rounds):
-        before[np.argsort(shard, kind="stable")] = symbols
+        for number, symbols in enumerate(transforms):
+            before[shard == number] = symbols
         placed = np.argsort(before, kind="stable")
-        shard, interval, ordered = shard[placed], interval[placed], before[placed]
+        both, ordered = (interval << 8 | shard)[placed], before[placed]
+        shard, interval = both & 255, both >> 8
         parts = (interval[1:] != interval[:-1]) | (ordered[1:] != ordered[:-1])
-        interval = np.append(np.int32(0), np.cumsum(parts, dtype=np.int32))
+        interval = np.append(interval[:1] * 0, np.cumsum(parts, dtype=interval.dtype))
     return shard, interval
 
 
@@ -208,10 +212,13 @@ def repeated_windows(pieces: list[np.ndarray], doc_ids: np.ndarray, starts: np.n
     inside = offset[row] <= np.repeat(sizes, sizes)[row] - LENGTH
     row, interval = row[inside], interval[inside]
     piece = np.searchsorted(ends, row, side="right")
-    by_age = np.lexsort((starts[piece] + offset[row], doc_ids[piece], interval))
-    interval = interval[by_age]
+    at, doc = starts[piece] + offset[row], doc_ids[piece]
+    by_age = np.lexsort((at, doc, interval))
+    interval, at, doc, row = interval[by_age], at[by_age], doc[by_age], row[by_age]
+    new = np.append(True, interval[1:] != interval[:-1])[:len(row)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
     repeated = np.zeros(len(data), bool)
-    repeated[row[by_age][1:][interval[1:] == interval[:-1]]] = True
+    repeated[row[(at != at[first]) | (doc != doc[first])]] = True
     return repeated
 
 
@@ -275,8 +282,8 @@ def _without_repeats(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut every byte out of ``docs`` that lies in a repeated string of ``LENGTH`` bytes.
 
-    ``docs`` has an integer ``doc_id``, unique and not NULL, and a ``text``, read as UTF-8
-    (NULL as empty); other columns are ignored.  Strings never cross documents, and whether
+    ``docs`` has an integer ``doc_id``, not NULL, and a ``text``, read as UTF-8 (NULL as empty);
+    other columns are ignored.  Rows that repeat a document are cut like one.  Strings never cross documents, and whether
     they are repeated is judged on the input, not on what is left.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (maximal removed runs) and ``kept``, the

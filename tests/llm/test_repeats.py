@@ -54,3 +54,10 @@ def test_merged_shards_equal_one_order():
     expected = [len(p) - at >= 100 and (key := p[at:at + 100].tobytes()) in seen or seen.add(key)
                 if len(p) - at >= 100 else False for p in pieces for at in range(len(p))]
     assert (many == [bool(e) for e in expected]).all()
+
+
+def test_repeated_rows_are_one_document(make_docs):
+    # Made-up text, given twice under one id and once more, with a new end, under another.
+    text = "".join(random.Random(1).choices("abcdef ", k=500))
+    rows = repeats.remove_repeats(make_docs([(1, text), (1, text), (2, text[:300] + "new end")])).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(1, 0), (1, 0), (2, 300)]
