@@ -22,6 +22,8 @@ TOP = 20
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 8192
 #: Vectors in a leaf, and by how much the radius shrinks from a node to its children.
 LEAF, SHRINK = 64, 0.7
+#: After so many children in a row with few vectors, the rest counts as scattered.
+TRIES = 32
 SCALE = 64
 
 
@@ -45,8 +47,8 @@ def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None) -> Node:
     node = Node(members, centre, distance.max(initial=0.0))
     if len(members) <= LEAF or node.radius == 0:
         return node
-    left, single = np.ones(len(members), bool), []
-    while left.any():
+    left, single, failed = np.ones(len(members), bool), [], 0
+    while left.any() and failed < TRIES:
         first = np.flatnonzero(left)
         far = ((own[first] - own[first[0]]) ** 2).sum(axis=1)
         near = first[far <= (SHRINK * node.radius) ** 2]
@@ -55,9 +57,12 @@ def cover_tree(vectors: np.ndarray, members: np.ndarray | None = None) -> Node:
             return node
         if len(near) > LEAF // 4:
             node.children.append(cover_tree(vectors, members[near]))
+            failed = 0
         else:
             single.append(members[near])
-    if single:  # scattered vectors share leaves, whose radius is their real one
+            failed += 1
+    single.append(members[left])
+    if sum(map(len, single)):  # scattered vectors share leaves, whose radius is their real one
         rest = np.concatenate(single)
         for part in np.array_split(rest, -(-len(rest) // LEAF)):
             around = vectors[part].mean(axis=0)
@@ -107,12 +112,17 @@ class Search:
             part = rows[at:at + 1024]
             score = self.queries[queries] @ self.vectors[part].T
             score[self.query_ids[queries][:, None] == self.ids[part]] = -np.inf
-            score = np.concatenate([self.scores[queries], score], axis=1)
-            found = np.concatenate([self.found[queries],
-                                    np.broadcast_to(part, (len(queries), len(part)))], axis=1)
-            best = np.lexsort((found, -score))[:, :self.top]
-            self.scores[queries] = np.take_along_axis(score, best, axis=1)
-            self.found[queries] = np.take_along_axis(found, best, axis=1)
+            query, place = np.nonzero(score >= self.scores[queries, -1:])
+            if not len(query):
+                continue
+            better = np.unique(query)
+            own = queries[better]
+            query = np.concatenate([np.repeat(better, self.top), query])
+            score = np.concatenate([self.scores[own].ravel(), score[query[len(own) * self.top:], place]])
+            found = np.concatenate([self.found[own].ravel(), part[place]])
+            order = np.lexsort((found, -score, query))
+            best = order[np.searchsorted(query[order], better)[:, None] + np.arange(self.top)]
+            self.scores[own], self.found[own] = score[best], found[best]
 
 
 def top_products(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> DataFrame:
