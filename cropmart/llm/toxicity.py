@@ -26,11 +26,12 @@ from cropmart.llm.tables import id_remainder, read, stored
 
 #: Most labelled rows, in expectation, that the lexicon and the trees are fitted on.
 TRAINING_ROWS = 20_000
-#: A lexicon term occurs in this many toxic texts and is this much likelier toxic than not.
+#: A lexicon term occurs in so many toxic texts, in this share of them, and with this precision.
 TERM_TEXTS = 4
+TERM_SHARE = 0.006
 TERM_PRECISION = 0.95
 #: Lengths of the word beginnings that can be lexicon terms, for inflected languages.
-BEGINNINGS = (3, 4, 5)
+BEGINNINGS = (4, 5)
 REJECT_FROM = 0.3
 #: Words for "you" and "your" in English, German, Spanish and French.
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tú tu te ti "
@@ -73,15 +74,21 @@ def _term_texts(candidates: frozenset[str] | None) -> Callable:
 
 
 def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
-    """Terms of the bounded sample ``labelled`` (``text``, ``toxic``) that mark toxic texts."""
+    """Terms of the bounded sample ``labelled`` (``text``, ``toxic``) that mark toxic texts.
+
+    Copies would make any of their words look telling.  Even edited copies mostly begin alike,
+    so of texts with the same beginning one is enough.
+    """
+    labelled = labelled.withColumn("beginning", F.left("text", F.lit(60))).dropDuplicates(
+        ["beginning", "toxic"])
     def texts_with(toxic: int, candidates: frozenset[str] | None, least: int) -> dict[str, int]:
         counts = (labelled.where(F.col("toxic") == toxic).select("text")
                   .mapInPandas(_term_texts(candidates), "term string, texts long")
                   .groupBy("term").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least))
         return {r.term: r.texts for r in counts.collect() if r.term}
-    toxic = texts_with(1, None, TERM_TEXTS)
-    clean = texts_with(0, frozenset(toxic), 1)
     size = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    toxic = texts_with(1, None, max(TERM_TEXTS, int(TERM_SHARE * size.get(1, 0))))
+    clean = texts_with(0, frozenset(toxic), 1)
     weight = size.get(1, 0) / max(size.get(0, 0), 1)
     return frozenset(t for t, n in toxic.items()
                      if n >= TERM_PRECISION * (n + weight * clean.get(t, 0)))
