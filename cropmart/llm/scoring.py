@@ -25,8 +25,9 @@ from cropmart.llm.tables import id_remainder, read, stored
 END = ""
 #: Words with a place in the network's output, and size of their classes.
 NEURAL, CLASS_SIZE = 2048, 64
-#: Words whose counts every task knows; counts of the others are joined.
-FREQUENT = 200_000
+#: Every task knows the counts of words that make up more than one token in so many; counts of
+#: the others are joined.  Fewer words than this can be so frequent, in practice far fewer.
+FREQUENT = 2_000_000
 GROUPS, LEVELS = 8, 6
 HIDDEN = 32
 #: The network is fitted on at most about this many documents and tokens.
@@ -232,8 +233,9 @@ def _document_groups(texts: list[np.ndarray]) -> np.ndarray:
 
 def learn(docs: DataFrame, vocabulary: DataFrame) -> LanguageModel:
     """Fit a model for the word counts ``vocabulary`` (``word``, ``n``) of all of ``docs``."""
-    frequent = (vocabulary.orderBy(F.col("n").desc(), "word").limit(FREQUENT).toPandas())
     all_words, all_counts = vocabulary.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    frequent = (vocabulary.where(F.col("n") * FREQUENT > all_counts).toPandas()
+                .sort_values(["n", "word"], ascending=[False, True]))
     size, counts = len(frequent), frequent["n"].to_numpy(float)
     place = {w.encode(): i for i, w in enumerate(frequent["word"])}
     other_mass = all_counts + all_words - counts.sum() - size + 1.0
