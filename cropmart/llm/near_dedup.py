@@ -3,8 +3,9 @@
 A document is the set of its distinct word shingles.  Its signature keeps 16 bits of
 each of 32 minimum hashes.  Two documents whose signatures differ in at most 15 places
 must, in one of 8 chunks of 4 places, differ in at most one (pigeonhole), so each chunk
-is indexed 4 times with one place left out: 32 exact keys find every such pair.  Sets of
-similarity 0.8 stay within that distance in all but about two cases in a million.
+is indexed 4 times with one place left out: 32 exact keys find every such pair.  Of pairs
+with a similarity of just 0.8, about one in ten thousand is further apart; at 0.85 it is
+about one in a million.
 
 Documents that share a key are a bucket.  Comparing all pairs of a bucket would grow
 with its square, so links are found in two steps that lose none:
