@@ -33,8 +33,8 @@ GRAM = 32
 SLICE = 1 << 20
 MERGE_BYTES, SHARD_BYTES, MOST_SHARDS = 1 << 19, 1 << 18, 8
 RUN_ROWS = 100_000
-#: An anchor in more than one of ``FREQUENT`` documents, judged by one document in ``SAMPLED``,
-#: is dealt to ``PLACES`` places.  A text has few anchors, so few can be that frequent.
+#: An anchor with more segments than one in ``FREQUENT`` documents, judged by one document in
+#: ``SAMPLED``, is dealt to ``PLACES`` places.  Few anchors can be that frequent.
 SAMPLED, FREQUENT, PLACES = 50, 200, 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -293,11 +293,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     segment = "doc_id long, anchor long, content long, start long, windows long"
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
     frequent = (sample.mapInPandas(_all_segments, segment).groupBy("anchor")
-                .agg(F.count_distinct("doc_id").alias("docs"))
-                .where(F.col("docs") > max(20, sample.count() // FREQUENT)).select("anchor"))
+                .agg(F.count(F.lit(1)).alias("segments"))
+                .where(F.col("segments") > max(20, sample.count() // FREQUENT)).select("anchor"))
     dealt = texts.mapInPandas(_all_segments, segment).join(
         F.broadcast(frequent.withColumn("spread", F.lit(True))), "anchor", "left").withColumn(
-        "place", F.when(F.col("spread"), F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))).otherwise(-1))
+        "place", F.when(F.col("spread"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(PLACES))).otherwise(-1))
     order = ["anchor", "place", "content", "doc_id", "start"]
     shared = stored(dealt.drop("spread").repartition("anchor", "place").sortWithinPartitions(*order)
                     .mapInPandas(_shared_anchors, "doc_id long, anchor long, start long, "
