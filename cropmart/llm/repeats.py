@@ -33,9 +33,9 @@ GRAM = 32
 SLICE = 1 << 20
 MERGE_BYTES, SHARD_BYTES, MOST_SHARDS = 1 << 19, 1 << 18, 8
 RUN_ROWS = 100_000
-#: An anchor with more segments than one in ``FREQUENT`` documents, judged by one document in
-#: ``SAMPLED``, is dealt to ``PLACES`` places.  Few anchors can be that frequent.
-SAMPLED, FREQUENT, PLACES = 50, 200, 64
+#: An anchor with more segments than one in ``FREQUENT`` documents and than ``FEWEST``, judged by
+#: one document in ``SAMPLED``, is dealt to ``PLACES`` places.  Few anchors can be that frequent.
+SAMPLED, FREQUENT, FEWEST, PLACES = 50, 200, 20, 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
@@ -110,10 +110,11 @@ def _shared_anchors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Segments equal to an earlier one (``whole``), and first ones with a rival.
 
     Frequent anchors are dealt to several places, and very long runs are cut; the first
-    segments of such a part are always passed on to be compared.
+    segments of such a part are always passed on to be compared.  Several places of an anchor
+    can meet in one task, each sorted for itself, so each has first segments of its own.
     """
     def compare(rows: pd.DataFrame, part: bool) -> pd.DataFrame:
-        anchors, contents = starts_of(rows, ["anchor"]), starts_of(rows, ["anchor", "content"])
+        anchors, contents = starts_of(rows, ["anchor"]), starts_of(rows, ["anchor", "place", "content"])
         place = rows[["doc_id", "start"]].to_numpy()
         first = np.zeros(len(rows), bool)
         first[contents] = True
@@ -294,7 +295,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
     frequent = (sample.mapInPandas(_all_segments, segment).groupBy("anchor")
                 .agg(F.count(F.lit(1)).alias("segments"))
-                .where(F.col("segments") > max(20, sample.count() // FREQUENT)).select("anchor"))
+                .where(F.col("segments") > max(FEWEST, sample.count() // FREQUENT)).select("anchor"))
     dealt = texts.mapInPandas(_all_segments, segment).join(
         F.broadcast(frequent.withColumn("spread", F.lit(True))), "anchor", "left").withColumn(
         "place", F.when(F.col("spread"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(PLACES))).otherwise(-1))

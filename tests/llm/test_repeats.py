@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from cropmart.llm import repeats
 
@@ -61,3 +62,20 @@ def test_repeated_rows_are_one_document(make_docs):
     text = "".join(random.Random(1).choices("abcdef ", k=500))
     rows = repeats.remove_repeats(make_docs([(1, text), (1, text), (2, text[:300] + "new end")])).collect()
     assert sorted((r.doc_id, r.n_removed) for r in rows) == [(1, 0), (1, 0), (2, 300)]
+
+
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_first_of_a_widely_shared_passage_stays(spark, make_docs, monkeypatch, partitions):
+    # Made-up texts: one passage in many documents, alone or between different words.
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    monkeypatch.setattr(repeats, "FEWEST", 2)
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(400)
+    texts = [passage if i % 3 else letters(50) + passage + letters(50) for i in range(90)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert found(repeats.remove_repeats(make_docs(texts))) == brute_force(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
