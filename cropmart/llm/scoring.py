@@ -4,19 +4,22 @@ The corpus is counted in full by Spark.  The most frequent words have places of
 the output of a small recurrent network, which factors it by classes: first the class of the
 next word, then the word within its class.  Rarer words belong to classes by frequency and by
 the group of documents they occur in, and share their class by their counts.  Untrained, the
-network therefore gives exactly the smoothed word frequencies; training on a bounded sample
-by truncated backpropagation improves on them.  While scoring, the state is carried from window
+network therefore gives exactly the smoothed word frequencies; training by truncated
+backpropagation improves on them.  Every training token is learned from once: in each round
+tasks train copies of the network on their own documents, and the copies are averaged.  While scoring, the state is carried from window
 to window, so a document of any length is read from its first word to its last.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +33,15 @@ NEURAL, CLASS_SIZE = 2048, 64
 FREQUENT = 2_000_000
 GROUPS, LEVELS = 8, 6
 HIDDEN = 32
-#: The network is fitted on at most about this many documents and tokens.
-SAMPLE_DOCS, SAMPLE_TOKENS = 3000, 1_200_000
-TRAIN_LANES, TRAIN_WINDOW, RATE = 64, 16, 0.004
+#: The search for document groups starts from about so many documents and then goes over all.
+START_DOCS, GROUP_ROUNDS = 3000, 4
+#: Where the rounds of training end, in parts of the documents.  The first ones are short, so that
+#: the copies do not drift apart while they still change much.
+ROUNDS = (1, 2, 4, 8, 12, 16)
+#: Lanes grow with the tokens at hand, up to ``LANES``, once they leave this many steps of training.
+TRAIN_LANES, TRAIN_WINDOW, TRAIN_STEPS, RATE = 64, 16, 200, 0.004
+#: Vectors summed over all tasks travel in so many parts.
+PARTS = 32
 LANES, WINDOW, TOKENS_AT_ONCE = 256, 32, 1_500_000
 
 
@@ -145,20 +154,22 @@ class Network:
         grads["input"][flat[order][first]] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
         return grads, after
 
-    def fit(self, symbols, starts, kind, place) -> None:
-        """One pass of Adam over the lanes (steps x lanes), window by window."""
+    def fit(self, grids: Iterable[tuple], rate: float) -> None:
+        """One pass of Adam over grids (steps x lanes) of symbols, starts, kinds and places."""
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        state = np.zeros((symbols.shape[1], HIDDEN), np.float32)
-        steps = range(0, len(symbols) - TRAIN_WINDOW + 1, TRAIN_WINDOW)
-        for t, at in enumerate(steps, 1):
-            part = slice(at, at + TRAIN_WINDOW)
-            grads, state = self.gradients(symbols[part], starts[part], state, kind[part], place[part])
-            rate = RATE * (1 - t / (len(steps) + 1)) * (1 - 0.99 ** t) ** 0.5 / (1 - 0.9 ** t)
-            for k, g in grads.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.weights[k] -= rate * mean[k] / (np.sqrt(square[k]) + 1e-6)
+        t = 0
+        for grid in grids:
+            state = np.zeros((grid[0].shape[1], HIDDEN), np.float32)
+            for at in range(0, len(grid[0]), TRAIN_WINDOW):
+                symbols, starts, kind, place = (g[at:at + TRAIN_WINDOW] for g in grid)
+                grads, state = self.gradients(symbols, starts, state, kind, place)
+                t += 1
+                step = rate * (1 - 0.99 ** t) ** 0.5 / (1 - 0.9 ** t)
+                for k, g in grads.items():
+                    mean[k] += 0.1 * (g - mean[k])
+                    square[k] += 0.01 * (g * g - square[k])
+                    self.weights[k] -= step * mean[k] / (np.sqrt(square[k]) + 1e-6)
 
 
 def in_lanes(sizes: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,23 +225,147 @@ class LanguageModel:
         return total
 
 
-def _document_groups(texts: list[np.ndarray]) -> np.ndarray:
-    """Cluster texts by which of the most frequent words they use (k-means on cosines)."""
+def _sum_over_tasks(docs: DataFrame, compute: Callable[[Iterable[pd.DataFrame]], np.ndarray]) -> np.ndarray:
+    """The sum of the vectors that ``compute`` makes of each task's rows, added up in tasks."""
+    def parts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vectors = np.array_split(compute(batches), PARTS)
+        yield pd.DataFrame({"part": range(PARTS), "task": TaskContext.get().partitionId(),
+                            "sums": [v.tobytes() for v in vectors]})
+
+    def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, values in zip(batch["part"], batch["sums"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(values)
+        if sums:
+            yield pd.DataFrame({"part": list(sums), "sums": [v.tobytes() for v in sums.values()]})
+
+    rows = (docs.mapInPandas(parts, "part int, task int, sums binary")
+            .repartition("part").sortWithinPartitions("part", "task")
+            .mapInPandas(add, "part int, sums binary").collect())
+    return np.concatenate([np.frombuffer(r.sums) for r in sorted(rows, key=lambda r: r.part)])
+
+
+def _tokens(rows: Iterable[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(r, np.int32) for r in rows]
+
+
+def _word_use(texts: list[np.ndarray]) -> np.ndarray:
+    """Which of the most frequent words each text uses, as vectors of length 1."""
     used = np.zeros((len(texts), NEURAL), np.float32)
     for row, words in zip(used, texts):
         row[:] = np.bincount(words[words < NEURAL], minlength=NEURAL)
     used = np.sqrt(used)
-    used /= np.linalg.norm(used, axis=1, keepdims=True) + 1e-6
+    return used / (np.linalg.norm(used, axis=1, keepdims=True) + 1e-6)
+
+
+def _group_sums(used: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    group = (used @ centres.T).argmax(axis=1)
+    return np.stack([used[group == g].sum(axis=0) for g in range(len(centres))])
+
+
+def _group_centres(encoded: DataFrame, documents: int) -> np.ndarray:
+    """Centres of groups of documents that use the same words (k-means on cosines)."""
+    share = min(1.0, START_DOCS / documents)
+    some = encoded.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    used = [_word_use(_tokens([r.tokens])) for r in some.select("tokens").toLocalIterator()]
+    used = np.concatenate(used or [_word_use(_tokens([encoded.first().tokens]))])
     centres = used[:1]
-    while len(centres) < min(GROUPS, len(texts)):  # the text least like any centre is the next
+    while len(centres) < min(GROUPS, len(used)):  # the text least like any centre is the next
         centres = np.concatenate([centres, used[(used @ centres.T).max(axis=1).argmin()][None]])
-    for _ in range(12):
-        group = (used @ centres.T).argmax(axis=1)
-        centres = np.stack([used[group == g].sum(axis=0) for g in range(len(centres))])
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-6
+
+    def over_all(batches: Iterable[pd.DataFrame]) -> np.ndarray:
+        sums = np.zeros(centres.shape)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                sums += _group_sums(_word_use(_tokens(batch["tokens"][at:at + 1000])), centres)
+        return sums.ravel()
+
+    for again in range(12 + GROUP_ROUNDS):
+        sums = (_group_sums(used, centres) if again < 12
+                else _sum_over_tasks(encoded.select("tokens"), over_all).reshape(centres.shape))
+        centres = (sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
+    return centres
+
+
+def _groups_of_words(encoded: DataFrame, centres: np.ndarray, size: int) -> np.ndarray:
+    """The group of documents where each of ``size`` words has its largest share of the tokens."""
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros((len(centres), size + 1), np.int32)
+        for batch in batches:
+            for words in _tokens(batch["tokens"]):
+                group = int((_word_use([words]) @ centres.T).argmax())
+                np.add.at(seen[group], words, 1)
+        for group, counts in enumerate(seen):
+            word = np.flatnonzero(counts)
+            yield pd.DataFrame({"word": np.append(word, -1), "group": group,
+                                "n": np.append(counts[word], counts.sum(dtype=np.int64))})
+
+    counts = stored(encoded.select("tokens").mapInPandas(count, "word int, group int, n long")
+                    .groupBy("word", "group").agg(F.sum("n").alias("n")), "word-groups")
+    totals = counts.where("word < 0").select("group", F.col("n").alias("total"))
+    best = (counts.where(F.col("word").between(0, size - 1)).join(F.broadcast(totals), "group")
+            .groupBy("word").agg(F.max(F.struct(F.col("n") / F.col("total"), -F.col("group"))).alias("best"))
+            .select("word", (-F.col("best.col2")).alias("group")).toPandas())
+    group = np.full(size + 1, GROUPS)
+    group[best["word"]] = best["group"]
     return group
 
 
+def _grids(batches: Iterable[pd.DataFrame], trained: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All tokens and starts of texts (steps x lanes); ``trained`` receives the numbers of tokens.
+
+    The last lanes are filled up with tokens from the first ones.
+    """
+    def grid(rows: list[np.ndarray], starts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        size = sum(map(len, rows))
+        trained.append(size)
+        lanes = min(max(TRAIN_LANES, size // (TRAIN_WINDOW * TRAIN_STEPS)), LANES, -(-size // TRAIN_WINDOW))
+        steps = -(-size // (TRAIN_WINDOW * lanes)) * TRAIN_WINDOW
+        return tuple(np.resize(np.concatenate(v), (lanes, steps)).T for v in (rows, starts))
+
+    rows, starts, waiting = [], [], 0
+    for batch in batches:
+        for words in _tokens(batch["tokens"]):
+            for at in range(0, len(words), TOKENS_AT_ONCE):
+                rows.append(words[at:at + TOKENS_AT_ONCE])
+                starts.append(np.arange(at, at + len(rows[-1])) == 0)
+                waiting += len(rows[-1])
+                if waiting >= TOKENS_AT_ONCE:
+                    yield grid(rows, starts)
+                    rows, starts, waiting = [], [], 0
+    if rows:
+        yield grid(rows, starts)
+
+
+def train(network: Network, encoded: DataFrame, symbol: np.ndarray, kind: np.ndarray,
+          inner: np.ndarray) -> int:
+    """Fit ``network`` on every token of ``encoded``; returns how many there were."""
+    context, total, begin = encoded.sparkSession.sparkContext, 0, 0
+    tables = context.broadcast((symbol, kind, inner))
+    for end in ROUNDS:
+        current, rate = context.broadcast(network), RATE * (1 - begin / ROUNDS[-1])
+
+        def copy_trained(batches: Iterable[pd.DataFrame]) -> np.ndarray:
+            own, tokens = deepcopy(current.value), []
+            symbol, kind, inner = tables.value
+            own.fit(((symbol[rows], starts, kind[rows], inner[rows])
+                     for rows, starts in _grids(batches, tokens)), rate)
+            flat = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float)
+            return np.append(flat, 1) * sum(tokens)
+
+        part = F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(ROUNDS[-1]))
+        sums = _sum_over_tasks(encoded.where((part >= begin) & (part < end)).select("tokens"), copy_trained)
+        if sums[-1]:
+            at = 0
+            for name, w in network.weights.items():
+                network.weights[name] = (sums[at:at + w.size] / sums[-1]).reshape(w.shape).astype(w.dtype)
+                at += w.size
+        total, begin = total + int(sums[-1]), end
+        current.unpersist()
+    return total
+
+
 def learn(docs: DataFrame, vocabulary: DataFrame) -> LanguageModel:
     """Fit a model for the word counts ``vocabulary`` (``word``, ``n``) of all of ``docs``."""
     all_words, all_counts = vocabulary.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -239,23 +374,23 @@ def learn(docs: DataFrame, vocabulary: DataFrame) -> LanguageModel:
     size, counts = len(frequent), frequent["n"].to_numpy(float)
     place = {w.encode(): i for i, w in enumerate(frequent["word"])}
     other_mass = all_counts + all_words - counts.sum() - size + 1.0
-    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-
     model = LanguageModel(place, np.append(counts, 0), *[np.zeros(size + 1, np.int32)] * 3,
                           np.zeros(size + 1), other_mass, None)
-    texts = [model.rows_of(r.text) for r in sample.select("text").toLocalIterator()]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["doc_id"]].assign(tokens=[shared.value.rows_of(t).tobytes() for t in batch["text"]])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    encoded = stored(docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {id_type}, tokens binary"),
+                     "tokens")
+    documents = encoded.count()
     neural_classes = NEURAL // CLASS_SIZE
     rank = np.arange(size + 1)
     level = np.minimum(np.log2(np.maximum(rank / NEURAL, 1)).astype(int), LEVELS - 1)
-    group = np.full(size + 1, GROUPS)
-    if texts:
-        groups = _document_groups(texts)
-        seen = np.zeros((GROUPS, size + 1))
-        for g in range(groups.max() + 1):
-            words = np.concatenate([t for t, own in zip(texts, groups) if own == g] or [rank[:0]])
-            seen[g] = np.bincount(words, minlength=size + 1) / max(len(words), 1)
-        group = np.where(seen.any(axis=0), seen.argmax(axis=0), GROUPS)
+    group = (_groups_of_words(encoded, _group_centres(encoded, documents), size) if documents
+             else np.full(size + 1, GROUPS))
     kind = np.where(rank < NEURAL, rank // CLASS_SIZE, neural_classes + level * (GROUPS + 1) + group)
     other = neural_classes + LEVELS * (GROUPS + 1)
     kind[size] = other
@@ -270,13 +405,8 @@ def learn(docs: DataFrame, vocabulary: DataFrame) -> LanguageModel:
     model.within[size] = 0  # the counts of these words are joined
     model.network = Network(np.maximum(class_mass, 1e-30), word_mass.reshape(-1, CLASS_SIZE),
                             NEURAL + other + 1)
-    rows = np.concatenate(texts)[:SAMPLE_TOKENS] if texts else rank[:0]
-    steps = len(rows) // TRAIN_LANES
-    if steps:
-        lanes = rows[:steps * TRAIN_LANES].reshape(TRAIN_LANES, steps).T
-        starts = np.zeros_like(lanes, dtype=bool)
-        starts[1:] = lanes[:-1] == place[END.encode()]
-        model.network.fit(model.symbol[lanes], starts, kind[lanes], inner[lanes])
+    if documents:
+        train(model.network, encoded, model.symbol, kind, inner)
     return model
 
 

@@ -70,3 +70,15 @@ def test_gradients():
         net.weights[name][at] = before - 0.01
         assert (high - loss()) / 0.02 == pytest.approx(grad[at], rel=0.02), name
         net.weights[name][at] = before
+
+
+def test_every_token_is_learned_from(spark, make_docs, monkeypatch):
+    # Made-up texts: one very long document beside short ones.
+    monkeypatch.setattr(scoring, "TOKENS_AT_ONCE", 3000)
+    learned = []
+    train = scoring.train
+    monkeypatch.setattr(scoring, "train", lambda *given: learned.append(train(*given)))
+    docs = make_docs(["a b c " * 5000, *(f"d{i % 7} e f" for i in range(300)), None])
+    rows = scoring.score(docs, docs).collect()
+    assert learned == [15_001 + 300 * 4 + 1] == [rows[0].train_tokens]
+    assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
