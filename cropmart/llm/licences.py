@@ -1,16 +1,20 @@
 """Finding licence notices in texts.
 
-A sentence or line matches a licence template when the Dice coefficient of their word pairs,
-``2 * shared / (pairs of one + pairs of the other)``, reaches ``LEAST``.  That needs similar
-sizes, which leaves few templates to compare, and at least some of any third of a template's
-pairs, so texts without one of those are passed over by a single search.
+A run of words matches a licence template when the Dice coefficient of their word pairs,
+``2 * shared / (pairs of one + pairs of the other)``, reaches ``LEAST``.  Runs may go over
+line breaks and begin or end within a sentence, so wrapped notices and those inside longer
+sentences count too.  A match holds at least some of any third of a template's pairs, so texts
+without one of those are passed over by a single search.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
@@ -20,7 +24,7 @@ from cropmart.llm.tables import read
 
 LEAST = 0.8
 
-#: Usual wording of licence notices, one sentence each.
+#: Usual wording of licence notices, and how the full texts of licences without one begin.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
@@ -40,6 +44,18 @@ TEMPLATES = (
                          "the terms of the GNU General Public License as published by the Free Software "
                          "Foundation, either version 3 of the License, or (at your option) any later "
                          "version"),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under "
+                         "the terms of the GNU General Public License as published by the Free Software "
+                         "Foundation; either version 2 of the License, or (at your option) any later "
+                         "version"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
@@ -71,41 +87,64 @@ def pairs(words: list[str]) -> frozenset[tuple[str, str]]:
 
 
 class LicenceFinder:
-    """Templates by the number of their word pairs, and the search that texts must pass."""
+    """Templates by their word pairs, and the search that texts must pass."""
 
     def __init__(self, templates: Iterable[tuple[str, str]], least: float):
-        self.least, self.by_size, self.known = least, defaultdict(list), {}
+        self.least, self.ratio = least, least / (2 - least)
+        self.templates, self.holders = [], defaultdict(list)
         self.search = ahocorasick.Automaton()
         for licence, text in templates:
-            words = normalised(text).split()
-            own = pairs(words)
-            self.by_size[len(own)].append((licence, own))
-            # A match holds least / (2 - least) of these pairs, so one of any this many.
-            for pair in sorted(own)[:int(len(own) * (1 - least / (2 - least))) + 1]:
+            own = pairs(normalised(text).split())
+            for pair in own:
+                self.holders[pair].append(len(self.templates))
+            self.templates.append((licence, own))
+            # A match holds ``ratio`` of these pairs, so one of any this many.
+            for pair in sorted(own)[:int(len(own) * (1 - self.ratio)) + 1]:
                 self.search.add_word(" ".join(pair), None)
         self.search.make_automaton()
 
-    def best(self, passage: str) -> tuple[str, float] | None:
-        """The most similar licence of one normalised sentence, if similar enough."""
-        own = pairs(passage.split())
-        ratio = self.least / (2 - self.least)
-        found = [(2 * len(own & other) / (len(own) + size), licence)
-                 for size, templates in self.by_size.items()
-                 if ratio * size <= len(own) <= size / ratio for licence, other in templates]
-        score, licence = max(found, key=lambda f: (f[0], f[1]), default=(0.0, ""))
-        return (licence, score) if score >= self.least else None
+    def runs(self, text: list[tuple[str, str]], places: list[int],
+             template: frozenset[tuple[str, str]]) -> Iterator[tuple[float, int, int]]:
+        """Similarity, start and end of the best run from each of ``places``, if similar enough.
 
-    def find(self, text: str | None) -> list[tuple[str, float, int]]:
-        """Licence, similarity and number of the sentence of every notice in ``text``."""
-        lines, found, done = normalised(text or ""), [], -1
-        for at, _ in self.search.iter(lines):
-            if at < done:
+        ``places`` are those of the template's pairs in ``text``: the best runs begin and end there.
+        """
+        needed, longest = math.ceil(self.ratio * len(template) - 1e-9), int(len(template) / self.ratio + 1e-9)
+        for start, reached in zip(places, places[max(needed, 1) - 1:]):
+            if reached - start >= longest:
                 continue
-            start, done = lines.rfind("\n", 0, at) + 1, lines.find("\n", at)
-            done = len(lines) if done < 0 else done
-            if match := self.best(lines[start:done]):
-                found.append((*match, lines.count("\n", 0, start)))
-        return found
+            own, shared, best = set(), 0, (0.0, 0)
+            for end, pair in enumerate(text[start:start + longest], start + 1):
+                if pair not in own:
+                    own.add(pair)
+                    if pair in template:
+                        shared += 1
+                        best = max(best, (2 * shared / (len(own) + len(template)), end))
+            if best[0] >= self.least:
+                yield best[0], start, best[1]
+
+    def find(self, text: str | None) -> list[tuple[str, float, int]]:
+        """Licence, similarity and number of the first sentence or line of every notice in ``text``.
+
+        Of notices that overlap, the most similar and then the longest one counts.
+        """
+        lines = [line.split() for line in normalised(text or "").split("\n")]
+        words = [word for line in lines for word in line]
+        if next(self.search.iter(" ".join(words)), None) is None:
+            return []
+        own, places = list(zip(words, words[1:])), defaultdict(list)
+        for at, pair in enumerate(own):
+            for number in self.holders.get(pair, ()):
+                places[number].append(at)
+        found = [(score, end - start, self.templates[number][0], start, end)
+                 for number, at in places.items()
+                 for score, start, end in self.runs(own, at, self.templates[number][1])]
+        taken, ends = [], list(accumulate(map(len, lines)))
+        for score, _, licence, start, end in sorted(found, key=lambda f: (*f[:3], -f[3]), reverse=True):
+            after = bisect_right(taken, (start,))
+            if (after == 0 or taken[after - 1][1] < start) and (after == len(taken) or end < taken[after][0]):
+                taken.insert(after, (start, end, licence, score))
+        return [(licence, score, bisect_right(ends, start)) for start, _, licence, score in taken]
 
 
 def find_licences(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES,
@@ -113,7 +152,7 @@ def find_licences(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLA
     """The licence notices of every whole text of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``licence`` and ``similarity`` of the closest notice (NULL without one,
-    as for NULL and empty texts) and all ``notices`` with the number of their sentence.
+    as for NULL and empty texts) and all ``notices`` with the number of the sentence or line where they begin.
     """
     templates = tuple(templates)
 

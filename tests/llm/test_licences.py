@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from cropmart.llm import licences
 
@@ -16,6 +17,21 @@ def brute_force(text):
     return found
 
 
+def best_run(text):
+    """The highest similarity of any run of words with any template, None below the least."""
+    words, best = licences.normalised(text or "").split(), 0
+    for _, template in licences.TEMPLATES:
+        other = licences.pairs(licences.normalised(template).split())
+        for start in range(min(len(words), 300)):
+            own, shared = set(), 0
+            for pair in list(zip(words[start:], words[start + 1:start + 2 + int(len(other) * 1.5)]))[
+                    :int(len(other) * 1.5 + 1e-9)]:
+                shared += pair in other and pair not in own
+                own.add(pair)
+                best = max(best, 2 * shared / (len(own) + len(other)))
+    return best if best >= licences.LEAST else None
+
+
 def test_finds_what_comparing_all_templates_finds(spark, sf_dir):
     docs = licences.read(spark, sf_dir, "documents")
     texts = {r.doc_id: r.text for r in docs.collect()}
@@ -36,5 +52,18 @@ def test_changed_notices_and_odd_texts(make_docs):
         texts.append("Some text.\n" + " ".join(words) + ". More text")
     rows = licences.find_licences(make_docs(texts)).collect()
     for r in rows:
-        assert [tuple(n) for n in r.notices] == brute_force(texts[r.doc_id])
+        # A run inside the sentence can be closer than the whole, never less close.
+        for _, similarity, number in brute_force(texts[r.doc_id]):
+            assert any(n.similarity >= similarity and n.sentence == number for n in r.notices)
+        assert r.similarity == best_run(texts[r.doc_id])
     assert licences.find_licences(make_docs([])).count() == 0
+
+
+def test_wrapped_and_embedded_notices():
+    # Made-up files: notices wrapped over comment lines and one inside a longer sentence.
+    finder = licences.LicenceFinder(licences.TEMPLATES, licences.LEAST)
+    for licence, template in licences.TEMPLATES:
+        wrapped = "\n".join(" * " + line for line in textwrap.wrap(template, 40))
+        found = finder.find(f"/* Some file\n *\n{wrapped}.\n */\nint main() {{}}")
+        assert [(n[0], n[1], n[2]) for n in found] == [(licence, 1.0, 2)], template
+    assert finder.find("Copyright 2020 X, released under the MIT License") == [("MIT", 1.0, 0)]
