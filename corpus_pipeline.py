@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.llm import exact_dedup, near_dedup, packing, repeats, toxicity
-from cropmart.llm.tables import read, stored
+from cropmart.llm.tables import read, stored, without_white_space
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -25,11 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of every group of equal texts, white space aside."""
+    """One document of every group of equal texts, white space aside.
+
+    An id can have several texts; only those that are copies go.
+    """
     copies = exact_dedup.find_copies(docs).where("NOT kept")
+    content = without_white_space(F.coalesce("text", F.lit("")))
+    marked = docs.withColumn("text_sha256", F.sha2(content, 256))
     if not copies.where("doc_id = keep_id").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    return _without(docs, copies.where("doc_id != keep_id"))
+        marked = marked.dropDuplicates(["doc_id", "text_sha256"])
+    copies = copies.where("doc_id != keep_id").select("doc_id", "text_sha256")
+    return marked.join(copies, ["doc_id", "text_sha256"], "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

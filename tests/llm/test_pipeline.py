@@ -26,3 +26,11 @@ def test_odd_rows(spark, make_docs):
            .collect()}
     assert cut[0] is None and cut[1] == "" and cut[4] == "a é" and cut[5] == "b tail"
     assert cp.pack_windows(spark, docs, "").count() == docs.count()
+
+
+def test_only_equal_texts_of_an_id_are_dropped(spark, make_docs):
+    # Made-up rows: a repeated one, ids with two texts, and rows without an id.
+    docs = make_docs([(9, "row"), (9, "row"), (9, "other"), (1, "same"), (2, "same"), (2, "own"),
+                      (None, "x"), (None, "y")])
+    kept = sorted((r.doc_id or 0, r.text) for r in cp.drop_copies(spark, docs, "").collect())
+    assert kept == [(0, "x"), (0, "y"), (1, "same"), (2, "own"), (9, "other"), (9, "row")]
