@@ -126,13 +126,15 @@ def _can_link(quick_a, quick_b, size_a, size_b) -> np.ndarray:
 def _pivots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows of shared keys with their run's most typical member, and if both can be linked.
 
-    The first and the last run of a partition may go on in the next one and are kept too.
+    The first and the last run of a partition may go on in the next one and are kept too, and so
+    is what is left of a run that was cut for its length.
     """
-    def typical(rows: pd.DataFrame, edge: bool) -> pd.DataFrame:
+    def typical(rows: pd.DataFrame, edge: bool, goes_on: bool) -> pd.DataFrame:
         starts = starts_of(rows, ["key"])
         sizes = np.diff(np.append(starts, len(rows)))
         kept = sizes > 1
         kept[[0, -1]] |= edge
+        kept[0] |= goes_on
         rows = rows[np.repeat(kept, sizes)].reset_index(drop=True)
         sizes = sizes[kept]
         if rows.empty:
@@ -147,14 +149,14 @@ def _pivots(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return rows.assign(pivot=rows["id"].to_numpy()[pivot],
                            close=_can_link(quick, quick[pivot], size, size[pivot]))
 
-    previous, first = None, True
+    previous, first, goes_on = None, True, False
     for rows in whole_runs(batches, ["key"], BLOCK):
         if previous is not None:
-            yield typical(previous, first)
-            first = False
+            yield typical(previous, first, goes_on)
+            first, goes_on = False, previous["key"].iloc[-1] == rows["key"].iloc[0]
         previous = rows
     if previous is not None:
-        yield typical(previous, True)
+        yield typical(previous, True, goes_on)
 
 
 def _in_blocks(rows: DataFrame, group: str, counts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 
 from cropmart.llm import near_dedup as nd
 from cropmart.llm.components import connected_components
@@ -88,3 +89,12 @@ def test_links_between_components_from_differences():
                 if component[i] != component[j] and similar(i, j)}
     assert {frozenset((component[i], component[j])) for i, j in links} == expected
     assert all(similar(i, j) for i, j in links)
+
+
+def test_last_row_of_a_cut_bucket_stays(monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 4)
+    keys = [[0, 0], [1, 1, 1], [1, 1], [1, 2, 2], [3, 3]]
+    batches = [pd.DataFrame({"key": k, "id": range(10 * i, 10 * i + len(k)), "size": 5, "quick1": 0,
+                             "quick2": 0}) for i, k in enumerate(keys)]
+    kept = pd.concat(nd._pivots(batches))
+    assert sorted(kept["id"]) == sorted(i for b in batches for i in b["id"])
