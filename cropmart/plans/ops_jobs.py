@@ -27,8 +27,8 @@ from cropmart.sources import jdbc
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.schemas import FEEDS
-from cropmart.sources.sinks import stored_table
 from cropmart.sources.tables import TableSource, table_path
+from cropmart.sources.versions import TableSet
 
 # Arrival time that splits the price feed into the stored part and the new part.
 ARRIVAL_CUT = dt.datetime(2025, 7, 1)
@@ -117,7 +117,7 @@ def upsert_latest_prices(spark: SparkSession, source_dir: str,
     staged = _staged_with_arrival(spark, source_dir)
     cut = ntz_literal(ARRIVAL_CUT)
     batches = [staged.where(F.col("received_at") < cut), staged.where(F.col("received_at") >= cut)]
-    path = f"{root or run_dir(spark, 'upsert')}/stg_market_prices"
+    path = f"{root or run_dir(spark, 'upsert')}/prices"
     for batch in batches:
         table = refresh.upsert_prices(spark, batch, path)
     return table.select("date", "product_name", "region_name", "avg_price", "received_at")
@@ -132,13 +132,13 @@ def refresh_mart_incrementally(spark: SparkSession, source_dir: str,
     prices = _staged_with_arrival(spark, source_dir)
     cut = ntz_literal(ARRIVAL_CUT)
     old, new = prices.where(F.col("received_at") < cut), prices.where(F.col("received_at") >= cut)
-    path = f"{root or run_dir(spark, 'incremental')}/mart_market"
-    if stored_table(spark, path) is None:
-        refresh.write_market_mart(
-            warehouse.build_fact(old, w.staged_weather, w.staged_production), path)
+    mart = TableSet(spark, f"{root or run_dir(spark, 'incremental')}/marts")
+    if mart.version() == 0:
+        refresh.store_market_mart(
+            warehouse.build_fact(old, w.staged_weather, w.staged_production), mart)
     refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather,
-                                   w.staged_production, path)
-    return refresh.read_market_mart(spark, path)
+                                   w.staged_production, mart)
+    return mart.read(refresh.MART)
 
 
 def export_mart_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.operators import marts, staging, warehouse
-from cropmart.operators.marts import MARKET_COLUMNS
 from cropmart.operators.common import any_null
 from cropmart.operators.upsert import PRICE_GRAIN, merge_latest
 from cropmart.operators.warehouse import FACT_COLUMNS
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.schemas import FEEDS
-from cropmart.sources.sinks import for_partitioned_write, publish_view, stored_table, write_counted
+from cropmart.sources.sinks import for_partitioned_write, publish_view, write_counted
+from cropmart.sources.versions import TableSet
 
+MART = "mart_market"
+PRICES = "stg_market_prices"
 REFRESH_SCHEMA = "layer string, table_name string, rows bigint"
 
 
@@ -95,14 +97,15 @@ def _year_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
 
 
-def write_market_mart(fact: DataFrame, path: str, replace_all: bool = True) -> int:
-    """Store the price mart partitioned by year and month, few files in each.
+def store_market_mart(fact: DataFrame, mart: TableSet, keep_other_months: bool = False) -> int:
+    """Store the price mart by year and month as the next version of ``mart``; its rows.
 
-    With ``replace_all=False`` only the months that ``fact`` holds are replaced.
+    With ``keep_other_months`` only the months that ``fact`` holds are replaced.
     """
-    by = ["year", "month"]
-    return write_counted(for_partitioned_write(marts.market_mart(fact), by), path, partition_by=by,
-                         options={} if replace_all else {"partitionOverwriteMode": "dynamic"})
+    draft = mart.draft()
+    draft.store(MART, marts.market_mart(fact), ["year", "month"], keep_other_months)
+    draft.commit()
+    return draft.rows[MART]
 
 
 def touched_month_keys(new_rows: DataFrame) -> list[tuple[int | None, int | None]]:
@@ -125,37 +128,33 @@ def in_months(rows: DataFrame, months: list[tuple[int | None, int | None]],
 
 
 def refresh_touched_months(months: list[tuple[int | None, int | None]], prices: DataFrame,
-                           weather: DataFrame, production: DataFrame, mart_path: str,
+                           weather: DataFrame, production: DataFrame, mart: TableSet,
                            as_of: dt.datetime | None = None) -> int:
     """Rebuild only the given months of the stored price mart from all staged rows.
 
-    Every staged table is cut to the months before the joins.  Dynamic partition
-    overwrite replaces exactly those month folders and leaves every other stored
-    month as it was, so running again with the same rows changes nothing.
+    Every staged table is cut to the months before the joins.  All other months stay as
+    they were, so running again with the same rows changes nothing.
     """
     cut = [in_months(df, months, F.year("date"), F.month("date"))
            for df in (prices, weather, production)]
-    return write_market_mart(warehouse.build_fact(*cut, as_of), mart_path, replace_all=False)
-
-
-def read_market_mart(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MARKET_COLUMNS)
+    return store_market_mart(warehouse.build_fact(*cut, as_of), mart, keep_other_months=True)
 
 
 def upsert_prices(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Merge staged prices into the table at ``path``, stored by month; the latest arrival wins.
+    """Merge staged prices into the tables at ``path``, stored by month; the latest arrival wins.
 
-    Only months that the batch touches are read and rewritten.  Each is replaced when its
-    new files are complete, and merging the same batch again changes nothing, so a job
-    that stopped midway is simply run again.
+    Only months that the batch touches are read and rewritten.  The new months count once
+    all are written, and merging the same batch again changes nothing, so a job that
+    stopped midway is simply run again.
     """
     batch = batch.where(~any_null(*PRICE_GRAIN))
-    stored = stored_table(spark, path)
+    prices = TableSet(spark, path)
+    stored = prices.read(PRICES)
     if stored is not None:
         stored = in_months(stored, touched_month_keys(batch), F.col("year"),
                            F.col("month")).select(*batch.columns)
-    by = ["year", "month"]
-    (for_partitioned_write(_year_month(merge_latest(stored, batch)), by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
-    return spark.read.parquet(path).select(*batch.columns)
+    draft = prices.draft()
+    merged = draft.store(PRICES, _year_month(merge_latest(stored, batch)), ["year", "month"],
+                         keep_other_parts=True)
+    draft.commit()
+    return merged.select(*batch.columns)

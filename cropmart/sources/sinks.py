@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is stored there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return None

@@ -16,6 +16,7 @@ from cropmart.plans import refresh
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.tables import table_path
+from cropmart.sources.versions import TableSet
 from tests.conftest import assert_same, rows_of
 
 CASES = [
@@ -105,13 +106,13 @@ def test_incremental_refresh_rerun_changes_nothing(spark, small_dir, duck):
     prices = xj._staged_with_arrival(spark, small_dir)
     cut = F.lit(xj.ARRIVAL_CUT).cast("timestamp_ntz")
     old, new = prices.where(F.col("received_at") < cut), prices.where(F.col("received_at") >= cut)
-    path = os.path.join(tempfile.mkdtemp(prefix="cropmart-inc-"), "mart")
+    mart = TableSet(spark, tempfile.mkdtemp(prefix="cropmart-inc-"))
     from cropmart.operators import warehouse
-    refresh.write_market_mart(warehouse.build_fact(old, w.staged_weather, w.staged_production), path)
-    refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather, w.staged_production, path)
-    once = refresh.read_market_mart(spark, path).collect()
-    refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather, w.staged_production, path)
-    twice = refresh.read_market_mart(spark, path).collect()
+    refresh.store_market_mart(warehouse.build_fact(old, w.staged_weather, w.staged_production), mart)
+    refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather, w.staged_production, mart)
+    once = mart.read(refresh.MART).collect()
+    refresh.refresh_touched_months(refresh.touched_month_keys(new), prices, w.staged_weather, w.staged_production, mart)
+    twice = mart.read(refresh.MART).collect()
     assert rows_of(once) == rows_of(twice) == rows_of(w.market.collect())
 
 
@@ -132,10 +133,6 @@ def test_stored_warehouse_serves_reports_like_the_lazy_one(spark, small_dir):
     assert fact_2021.count() == lazy.fact.where(F.year("date") == 2021).count()
 
 
-def _files(folder):
-    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
-
-
 def test_missing_feed_keeps_its_earlier_raw_table(spark, small_dir):
     root = tempfile.mkdtemp(prefix="cropmart-skip-")
     feeds = {n: table_path(small_dir, n) for n in ("crop_prices", "weather_readings", "harvest_reports")}
@@ -169,18 +166,19 @@ def test_upsert_rewrites_only_touched_months(spark):
     row = lambda month, price, day: (dt.date(2024, month, 1), "Maize", "A", price, dt.datetime(2025, 1, day))
     path = os.path.join(tempfile.mkdtemp(prefix="cropmart-upsert-"), "prices")
     refresh.upsert_prices(spark, spark.createDataFrame([row(1, 1.0, 1), row(2, 2.0, 1), row(3, 3.0, 1)], schema), path)
-    before = _files(path)
+    prices = TableSet(spark, path)
+    before = prices.folders()
     fix = spark.createDataFrame([row(2, 9.0, 2), row(2, 5.0, 1)], schema)
     failing = fix.withColumn("avg_price", F.when(F.col("avg_price") > 8, F.raise_error(F.lit("stopped")))
                              .otherwise(F.col("avg_price")).cast("double"))
     with pytest.raises(Exception, match="stopped"):
         refresh.upsert_prices(spark, failing, path)
-    assert _files(path) == before
+    assert prices.folders() == before
     for _ in range(2):
         rows = refresh.upsert_prices(spark, fix, path).collect()
         assert sorted((r.date.month, r.avg_price) for r in rows) == [(1, 1.0), (2, 9.0), (3, 3.0)]
     kept = {f for f in before if "month=2" not in f}
-    assert kept < _files(path) and len(_files(path)) == 3
+    assert len(kept) == 2 and kept < set(prices.folders()) and len(prices.folders()) == 3
 
 
 def test_jobs_go_on_from_their_root(spark, small_dir):
@@ -192,6 +190,7 @@ def test_jobs_go_on_from_their_root(spark, small_dir):
     first = rows_of(xj.refresh_mart_incrementally(spark, small_dir, root).collect())
     assert rows_of(xj.refresh_mart_incrementally(spark, small_dir, root).collect()) == first
 
+
 def test_refresh_from_csv_feeds_equals_parquet_refresh(spark, small_dir):
     from cropmart.sources.sinks import write_feed_csv
     from cropmart.sources.tables import TableSource
