@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions import date_id
@@ -46,6 +48,28 @@ def keyed_dimension(names: DataFrame, seed: DataFrame, name_col: str, id_col: st
     return seed_rows.unionByName(new_rows)
 
 
+def feed_members(prices: DataFrame, *others: DataFrame) -> DataFrame:
+    """Every name in the staged feeds, each feed read once: ``field``, ``name``, ``dates``.
+
+    ``dates`` holds the first and last date of a name's price rows; it is NULL for names of
+    the other feeds.  All dimensions can be built from this small table.
+    """
+    def names(feed: DataFrame, dates: Column) -> DataFrame:
+        fields = [F.struct(F.lit(c).alias("field"), F.col(c).alias("name"))
+                  for c in ("product_name", "region_name") if c in feed.columns]
+        return (feed.select("date", F.explode(F.array(*fields)).alias("member"))
+                .groupBy("member.field", "member.name").agg(dates.alias("dates")))
+
+    none = F.first(F.lit(None).cast("array<date>"))
+    return reduce(DataFrame.unionByName, [names(prices, F.array(F.min("date"), F.max("date"))),
+                                          *[names(feed, none) for feed in others]])
+
+
+def named_members(members: DataFrame, field: str) -> DataFrame:
+    """The names of one field of :func:`feed_members`, as a column of that name."""
+    return members.where(F.col("field") == field).select(F.col("name").alias(field))
+
+
 def product_keyed(catalog: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Product dimension with integer ids: catalog ids kept, new names after them."""
     return keyed_dimension(dim_product, catalog, "product_name", "product_id")
@@ -114,3 +138,31 @@ def star_rows(fact_unfilled: DataFrame, regions: DataFrame) -> DataFrame:
         "date", F.year("date").alias("year"), F.quarter("date").alias("quarter"),
         F.month("date").alias("month"), "product_name", "region_name", "country",
         F.col("avg_price").alias("price"), "quantity", "rainfall", "temperature")
+
+
+def reference_counts(fact_star: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """How the ID-keyed fact uses each dimension, and the size of all.
+
+    ``dims`` gives each table with its id column.  The fact is counted once per id and each
+    dimension joined to those few counts: ``rows`` of the dimension, ``fact_rows`` that point
+    to one of its members, ``null_rows`` without an id and ``unused_rows``, members that no
+    fact row points to.  The fact's own row has only ``rows``.
+    """
+    report = [fact_star.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("fact_star").alias("table_name"), "rows",
+        *[F.lit(None).cast("bigint").alias(c) for c in ("fact_rows", "null_rows", "unused_rows")])]
+    ids = [key for _, key in dims.values()]
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("bigint").alias("id"))
+                                for c in ids])).alias("used")
+    uses = fact_star.select(named).groupBy("used.key", "used.id").agg(F.count(F.lit(1)).alias("uses"))
+    for name, (dim, key) in dims.items():
+        members = dim.select(F.col(key).cast("bigint").alias("id"), F.lit(1).alias("member"))
+        both = members.join(uses.where(F.col("key") == key), "id", "full")
+        count = lambda condition, what=F.lit(1): F.coalesce(F.sum(F.when(condition, what)), F.lit(0))
+        member = F.col("member").isNotNull()
+        report.append(both.agg(
+            count(member).alias("rows"), count(member, F.coalesce("uses", F.lit(0))).alias("fact_rows"),
+            count(F.col("id").isNull(), F.col("uses")).alias("null_rows"),
+            count(member & F.col("uses").isNull()).alias("unused_rows")
+        ).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, report)

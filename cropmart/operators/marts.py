@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions import exact_avg
@@ -40,3 +42,20 @@ def market_mart(fact: DataFrame) -> DataFrame:
 def supply_mart(fact: DataFrame) -> DataFrame:
     """Monthly harvest total and mean temperature and rainfall (1 place)."""
     return monthly_measures(fact).select(*SUPPLY_COLUMNS)
+
+
+def restated(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Groups of the price mart that a later version added or changed.
+
+    Compares mean price and row count group by group; NULL keys equal each other.  Groups
+    that stayed the same, or are gone, give no row.
+    """
+    old, new = before.alias("old"), after.alias("new")
+    same_group = reduce(Column.__and__, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in GRAIN])
+    changed = ~(F.col("old.avg_price").eqNullSafe(F.col("new.avg_price"))
+                & (F.col("old.record_count") == F.col("new.record_count")))
+    added = F.col("old.record_count").isNull()
+    return new.join(old, same_group, "left").where(added | changed).select(
+        F.when(added, "added").otherwise("changed").alias("change"), *[f"new.{c}" for c in GRAIN],
+        F.col("old.avg_price").alias("old_price"), F.col("new.avg_price").alias("new_price"),
+        F.col("old.record_count").alias("old_count"), F.col("new.record_count").alias("new_count"))

@@ -6,6 +6,7 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropmart.operators import dimensions, marts, staging, warehouse
 from cropmart.session import run_dir
@@ -106,6 +107,18 @@ class Warehouse:
         return dimensions.region_dimension(self.source.regions(), self.staged_prices,
                                            self.staged_weather, self.staged_production)
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """Every name and the span of dates in the feeds, stored after one pass over each."""
+        return publish_table(dimensions.feed_members(
+            self.staged_prices, self.staged_weather, self.staged_production),
+            f"{run_dir(self.spark, 'dimensions')}/members")
+
+    @cached_property
+    def stored_calendar(self) -> DataFrame:
+        dates = self.members.select(F.explode("dates").alias("date"))
+        return publish_table(dimensions.date_dimension(dates), f"{run_dir(self.spark, 'dimensions')}/dates")
+
     @cached_property
     def stored_dimensions(self) -> tuple[DataFrame, DataFrame]:
         """The keyed products and regions, each built once and stored.
@@ -114,8 +127,10 @@ class Warehouse:
         its own, so joins to these broadcast them as long as they are really small.
         """
         root = run_dir(self.spark, "dimensions")
-        return (publish_table(self.dim_product_keyed, f"{root}/products"),
-                publish_table(self.dim_region, f"{root}/regions"))
+        products, regions = (dimensions.named_members(self.members, field)
+                             for field in ("product_name", "region_name"))
+        return (publish_table(dimensions.product_keyed(self.source.catalog(), products), f"{root}/products"),
+                publish_table(dimensions.region_dimension(self.source.regions(), regions), f"{root}/regions"))
 
     @cached_property
     def fact_star(self) -> DataFrame:
@@ -124,7 +139,7 @@ class Warehouse:
     @cached_property
     def star_joined(self) -> DataFrame:
         """Star rows through the ID-keyed fact and its dimensions."""
-        return dimensions.star_join(self.fact_star, self.dim_date, *self.stored_dimensions)
+        return dimensions.star_join(self.fact_star, self.stored_calendar, *self.stored_dimensions)
 
     @cached_property
     def star(self) -> DataFrame:
@@ -164,14 +179,12 @@ class StoredWarehouse(Warehouse):
     def fact_for_years(self, *years: int) -> DataFrame:
         """The stored fact of some years only; the filter on the partition
         column skips every other year's folder at planning time."""
-        from pyspark.sql import functions as F
         from cropmart.operators.warehouse import FACT_COLUMNS
         return (self._read("warehouse/fact_agri").where(F.col("year").isin(list(years)))
                 .select(*FACT_COLUMNS))
 
     @cached_property
     def fact_unfilled(self) -> DataFrame:
-        from pyspark.sql import functions as F
         stored = self._read("warehouse/fact_agri")
         return stored.withColumn("quantity", F.col("reported_quantity")).select(*self.fact.columns)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cropmart.functions import ntz_literal
 from cropmart.operators import quality, staging
+from cropmart.operators.marts import restated
 from cropmart.plans import quality_jobs as qj
 from cropmart.plans import refresh
 from cropmart.plans import sql_parts as q
@@ -141,6 +142,21 @@ def refresh_mart_incrementally(spark: SparkSession, source_dir: str,
     return mart.read(refresh.MART)
 
 
+def restate_mart(spark: SparkSession, source_dir: str, root: str | None = None,
+                 received_before: dt.datetime = ARRIVAL_CUT) -> DataFrame:
+    """Refresh the stored price mart again after more rows arrived; what that changed.
+
+    The first refresh knows the rows received before ``received_before``, the second all.
+    Both marts stay stored, as versions of one table, and both runs are in one job log.
+    """
+    root = root or run_dir(spark, "restatement")
+    source, mart, log = TableSource(spark, source_dir), TableSet(spark, f"{root}/marts"), OpsLog(spark, f"{root}/logs")
+    feeds = {name: source.table(name) for name in FEEDS}
+    before, after = (mart.read(refresh.MART, refresh.refresh_mart(feeds, mart, log, cut))
+                     for cut in (received_before, None))
+    return restated(before, after)
+
+
 def export_mart_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the price mart to an in-process database table and read it back in
     four parallel ranges of year."""
@@ -216,4 +232,17 @@ SELECT date, product_name, region_name,
 FROM sp WHERE date IS NOT NULL AND product_name IS NOT NULL AND region_name IS NOT NULL
 GROUP BY 1, 2, 3"""
 REFRESH_MART_INCREMENTALLY_SQL = MONTHLY_MARKET_SQL
+_EARLY_MARKET_SQL = MONTHLY_MARKET_SQL
+for _feed in FEEDS:
+    _EARLY_MARKET_SQL = _EARLY_MARKET_SQL.replace(
+        f"FROM {_feed}", f"FROM (SELECT * FROM {_feed} WHERE received_at < TIMESTAMP '{ARRIVAL_CUT}')")
+RESTATE_MART_SQL = f"""
+SELECT CASE WHEN o.record_count IS NULL THEN 'added' ELSE 'changed' END AS change,
+       n.year, n.month, n.product_name, n.region_name, o.avg_price AS old_price, n.avg_price AS new_price,
+       o.record_count AS old_count, n.record_count AS new_count
+FROM ({MONTHLY_MARKET_SQL}) n LEFT JOIN ({_EARLY_MARKET_SQL}) o
+  ON n.year IS NOT DISTINCT FROM o.year AND n.month IS NOT DISTINCT FROM o.month
+ AND n.product_name IS NOT DISTINCT FROM o.product_name
+ AND n.region_name IS NOT DISTINCT FROM o.region_name
+WHERE o.record_count IS NULL OR o.record_count != n.record_count OR o.avg_price != n.avg_price"""
 EXPORT_MART_ROUNDTRIP_SQL = MONTHLY_MARKET_SQL

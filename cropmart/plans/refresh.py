@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropmart.operators import marts, staging, warehouse
+from cropmart.functions import ntz_literal
+from cropmart.operators import dimensions, marts, staging, warehouse
 from cropmart.operators.common import any_null
 from cropmart.operators.upsert import PRICE_GRAIN, merge_latest
 from cropmart.operators.warehouse import FACT_COLUMNS
+from cropmart.plans.build import Warehouse
 from cropmart.sources.joblog import OpsLog
 from cropmart.sources.landing import land_feeds
 from cropmart.sources.schemas import FEEDS
@@ -108,6 +110,43 @@ def store_market_mart(fact: DataFrame, mart: TableSet, keep_other_months: bool =
     return draft.rows[MART]
 
 
+def refresh_mart(feeds: dict[str, DataFrame], mart: TableSet, log: OpsLog,
+                 received_before: dt.datetime | None = None) -> int:
+    """Rebuild the price mart as the next version of ``mart``; returns the version's number.
+
+    ``feeds`` are the three raw feeds by name; with ``received_before`` only rows that had
+    arrived by then count.  The run is logged with the rows written, or as failed.
+    """
+    start = _now()
+    if received_before is not None:
+        feeds = {name: rows.where(F.col("received_at") < ntz_literal(received_before))
+                 for name, rows in feeds.items()}
+    try:
+        rows = store_market_mart(warehouse.build_fact(
+            staging.stage_prices(feeds["crop_prices"]), staging.stage_weather(feeds["weather_readings"]),
+            staging.stage_production(feeds["harvest_reports"])), mart)
+    except Exception as err:
+        log.record_run("refresh_mart", start, _now(), "FAILED", None, 0, repr(err))
+        raise
+    log.record_run("refresh_mart", start, _now(), "SUCCESS", None, rows)
+    return mart.version()
+
+
+def refresh_star(layers: Warehouse, star: TableSet) -> int:
+    """Rebuild calendar, products, regions and the ID-keyed fact as one version of ``star``.
+
+    The fact takes its ids from the very tables that are stored with it, and all four become
+    current together, so no reader meets a fact with the ids of another version.
+    """
+    draft = star.draft()
+    draft.store("dim_date", layers.stored_calendar)
+    products, regions = layers.stored_dimensions
+    products = draft.store("dim_product_keyed", products)
+    regions = draft.store("dim_region", regions)
+    draft.store("fact_star", dimensions.star_fact(layers.fact_unfilled, products, regions))
+    return draft.commit()
+
+
 def touched_month_keys(new_rows: DataFrame) -> list[tuple[int | None, int | None]]:
     """The (year, month) pairs of the ``date`` of new staged rows.
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cropmart.operators.dimensions import reference_counts, star_join
 from cropmart.plans import sql_parts as q
 from cropmart.plans.build import Warehouse
+from cropmart.plans.refresh import refresh_star
+from cropmart.session import run_dir
+from cropmart.sources.versions import TableSet
 
 
 def calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,6 +37,26 @@ def star_rows_joined(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).star_joined
 
 
+#: The stored dimensions and the column that the fact refers to.
+STAR_KEYS = {"dim_date": "date_id", "dim_product_keyed": "product_id", "dim_region": "region_id"}
+
+
+def refresh_star_schema(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the four tables of the star schema; their sizes and how the fact uses each.
+
+    With the ``root`` of an earlier run its tables are replaced, all four at once.
+    """
+    star = TableSet(spark, f"{root or run_dir(spark, 'star')}/star")
+    refresh_star(Warehouse(spark, source_dir), star)
+    return reference_counts(star.read("fact_star"), {
+        name: (star.read(name), key) for name, key in STAR_KEYS.items()})
+
+
+def stored_star_rows(star: TableSet) -> DataFrame:
+    """The star rows of the stored schema, for every statement of ``operators.olap``."""
+    return star_join(star.read("fact_star"), *[star.read(name) for name in STAR_KEYS])
+
+
 _WITH_DIMS = f"""WITH sp AS ({q.STAGED_PRICES}),
 sw AS ({q.STAGED_WEATHER}),
 spr AS ({q.STAGED_PRODUCTION}),
@@ -78,3 +102,13 @@ ID_KEYED_FACT_SQL = f"{_WITH_DIMS} SELECT * FROM fst"
 STAR_ROWS_JOINED_SQL = f"""{q.WITH_STAR}
 SELECT date, year, quarter, month, product_name, region_name, country, price, quantity,
        rainfall, temperature FROM star"""
+
+REFRESH_STAR_SCHEMA_SQL = f"""{_WITH_DIMS},
+dd AS ({CALENDAR_SQL})
+SELECT 'fact_star' AS table_name, count(*) AS rows, CAST(NULL AS BIGINT) AS fact_rows,
+       CAST(NULL AS BIGINT) AS null_rows, CAST(NULL AS BIGINT) AS unused_rows FROM fst""" + "".join(f"""
+UNION ALL SELECT '{name}', (SELECT count(*) FROM {view}),
+       (SELECT count(*) FROM fst WHERE {key} IN (SELECT {key} FROM {view})),
+       (SELECT count(*) FROM fst WHERE {key} IS NULL),
+       (SELECT count(*) FROM {view} WHERE {key} NOT IN (SELECT {key} FROM fst WHERE {key} IS NOT NULL))"""
+    for (name, key), view in zip(STAR_KEYS.items(), ("dd", "dpk", "dr")))
