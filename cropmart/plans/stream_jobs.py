@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropmart.operators.marts import MARKET_COLUMNS
+from cropmart.operators.conformed import FACT_COLUMNS
 from cropmart.plans import sql_parts as q
+from cropmart.plans.monitoring_jobs import CONFORMED_FACT_SQL
 from cropmart.session import run_dir
-from cropmart.sources.schemas import CROP_PRICES
-from cropmart.sources.tables import table_path
+from cropmart.sources.schemas import FEEDS, SCHEMAS
+from cropmart.sources.tables import TableSource, table_path
+from cropmart.sources.versions import TableSet
+from cropmart.streaming import fact as live_fact
 from cropmart.streaming import prices as ps
 
 STAGED_STREAM_COLUMNS = ["product_name", "region_name", "date", "avg_price", "received_at"]
 
 
-def _source(spark: SparkSession, source_dir: str) -> DataFrame:
+def _source(spark: SparkSession, source_dir: str, feed: str = "crop_prices") -> DataFrame:
     # Written as a pattern, since a stream reads a plain path only if it is a folder.
-    return ps.read_feed_stream(spark, table_path(source_dir, "crop_price[s]"), CROP_PRICES)
+    pattern = f"{feed[:-1]}[{feed[-1]}]"
+    return ps.read_feed_stream(spark, table_path(source_dir, pattern), SCHEMAS[feed])
 
 
 def stream_staged_prices(spark: SparkSession, source_dir: str,
@@ -45,6 +50,21 @@ def stream_monthly_prices(spark: SparkSession, source_dir: str,
     return spark.read.parquet(f"{root}/mart_market").select(*MARKET_COLUMNS)
 
 
+def stream_conformed_fact(spark: SparkSession, source_dir: str,
+                          root: str | None = None) -> DataFrame:
+    """Keep the conformed fact current while prices, weather and harvests stream in.
+
+    With the ``root`` of an earlier run the stream goes on where that run ended.
+    """
+    root = root or run_dir(spark, "fact_stream")
+    source, tables = TableSource(spark, source_dir), TableSet(spark, f"{root}/tables")
+    raw = {name: _source(spark, source_dir, name) for name in FEEDS}
+    live_fact.keep_fact_current(live_fact.one_stream(raw), tables, source.catalog(), source.regions(),
+                                f"{root}/_checkpoint").awaitTermination()
+    return tables.read(live_fact.FACT).select(*FACT_COLUMNS)
+
+
+STREAM_CONFORMED_FACT_SQL = CONFORMED_FACT_SQL
 STREAM_STAGED_PRICES_SQL = f"SELECT product_name, region_name, date, avg_price, received_at FROM ({q.STAGED_PRICES})"
 STREAM_MONTHLY_PRICES_SQL = f"""WITH sp AS ({q.STAGED_PRICES})
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
