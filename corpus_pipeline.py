@@ -6,41 +6,53 @@ left is packed into token windows.  Each stage reads what its predecessor kept,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropmart.llm import exact_dedup, near_dedup, packing, repeats, toxicity
-from cropmart.llm.tables import read, stored, without_white_space
+from cropmart.llm.tables import read, stored
 
+ROW = "__row"
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; a NULL id stays."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, in the order of ``doc_id``.
+
+    That is the id itself, unless an id is missing or comes twice; then rows are sorted and
+    numbered, and stored so that the numbers stay.  Decisions on rows thus never hit others.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if repeated.isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    return stored(docs.orderBy("doc_id").withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose number is a ``doc_id`` of ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the table ``labels``, does not reject."""
-    scores = toxicity.fit(docs, read(spark, source_dir, "labels")).score(docs)
-    return _without(docs, scores.where(F.col("score") >= toxicity.REJECT_FROM))
+    rows = _by_row(docs)
+    scores = toxicity.fit(docs, read(spark, source_dir, "labels")).score(_texts(rows))
+    return _without(rows, scores.where(F.col("score") >= toxicity.REJECT_FROM)).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of every group of equal texts, white space aside.
-
-    An id can have several texts; only those that are copies go.
-    """
-    copies = exact_dedup.find_copies(docs).where("NOT kept")
-    content = without_white_space(F.coalesce("text", F.lit("")))
-    marked = docs.withColumn("text_sha256", F.sha2(content, 256))
-    if not copies.where("doc_id = keep_id").isEmpty():
-        marked = marked.dropDuplicates(["doc_id", "text_sha256"])
-    copies = copies.where("doc_id != keep_id").select("doc_id", "text_sha256")
-    return marked.join(copies, ["doc_id", "text_sha256"], "left_anti").select(*docs.columns)
+    """One document of every group of equal texts, white space aside."""
+    rows = _by_row(docs)
+    return _without(rows, exact_dedup.find_copies(_texts(rows)).where("NOT kept")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of every group that similar shingle sets link."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("NOT kept"))
+    rows = _by_row(docs)
+    return _without(rows, near_dedup.near_duplicates(_texts(rows)).where("NOT kept")).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -48,14 +60,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
     A character that the cut splits is removed whole.  Untouched texts stay as they are.
     """
-    cut = repeats.remove_repeats(docs.where("doc_id IS NOT NULL")).where("n_removed > 0").select(
-        "doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"),
-                            F.lit("")).alias("left"))
-    text = F.coalesce("left", "text")
-    changed = {"text": text, "n_chars": F.when(F.col("left").isNull(), F.col("n_chars"))
-               .otherwise(F.length("left").cast("long"))}
-    return docs.join(cut, "doc_id", "left").select(
-        *[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    rows = _by_row(docs)
+    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cut = repeats.remove_repeats(_texts(rows)).where("n_removed > 0").select(
+        F.col("doc_id").alias(ROW), kept.alias("__left"))
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.coalesce("__left", "text").alias(name)
+        if name == "n_chars":
+            return F.when(F.col("__left").isNull(), F.col(name)).otherwise(
+                F.length("__left").cast("long")).alias(name)
+        return F.col(name)
+
+    return rows.join(cut, ROW, "left").select(*map(column, docs.columns))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
