@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropmart.llm.tables import id_remainder, read
+from cropmart.llm.tables import id_remainder, read, with_own_ids, with_text_ids
 
 UNKNOWN = "und"
 SWITCH_COST = 12.0
@@ -203,10 +203,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     found.insert(0, "doc_id", batch["doc_id"].to_numpy()[portion])
                     yield found
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        label, f"doc_id {id_type}, lang_pred string, score double, "
-               "spans array<struct<start: int, stop: int, lang: string>>")
+    return with_own_ids(with_text_ids(docs).mapInPandas(
+        label, "doc_id string, lang_pred string, score double, "
+               "spans array<struct<start: int, stop: int, lang: string>>"), docs)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

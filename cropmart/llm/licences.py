@@ -20,7 +20,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from cropmart.llm.tables import read
+from cropmart.llm.tables import read, with_own_ids, with_text_ids
 
 LEAST = 0.8
 
@@ -71,6 +71,34 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
                      "International License"),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0"),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under "
+                          "the terms of the GNU Affero General Public License as published by the Free "
+                          "Software Foundation, either version 3 of the License, or (at your option) any "
+                          "later version"),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under "
+                          "the terms of the GNU Lesser General Public License as published by the Free "
+                          "Software Foundation; either version 2.1 of the License, or (at your option) "
+                          "any later version"),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under "
+                          "the terms of the GNU Lesser General Public License as published by the Free "
+                          "Software Foundation, either version 3 of the License, or (at your option) any "
+                          "later version"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+                     "International License"),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+                     "International License"),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-"
+                        "ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-"
+                        "NoDerivatives 4.0 International License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *((name, f"SPDX-License-Identifier: {name}") for name in (
+        "MIT", "ISC", "Unlicense", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC0-1.0",
+        "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only",
+        "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later")),
 )
 
 _SENTENCE_END = re.compile(r"[.!?]\s+|\s*\n\s*")
@@ -167,10 +195,9 @@ def find_licences(docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLA
             if rows:
                 yield pd.DataFrame(rows, columns=["doc_id", "licence", "similarity", "notices"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        scan, f"doc_id {id_type}, licence string, similarity double, "
-              "notices array<struct<licence: string, similarity: double, sentence: int>>")
+    return with_own_ids(with_text_ids(docs).mapInPandas(
+        scan, "doc_id string, licence string, similarity double, "
+              "notices array<struct<licence: string, similarity: double, sentence: int>>"), docs)
 
 
 def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:

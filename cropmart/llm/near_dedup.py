@@ -32,7 +32,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cropmart.llm.components import connected_components
 from cropmart.llm.runs import starts_of, whole_runs
-from cropmart.llm.tables import read, stored
+from cropmart.llm.tables import read, stored, with_text_ids
 
 PLACES, CHUNK, MOST_DIFFERENT = 32, 4, 15
 SIMILARITY = 80
@@ -296,9 +296,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     Returns ``doc_id, n_shingles, component_id`` (the smallest id reachable) and ``kept``
     (true for the document that stands for its component).
     """
-    sketches = stored(docs.select("doc_id", "text").mapInPandas(
-        _sketches(shingle_words),
-        "doc_id long, n_shingles long, set_hash binary, signature binary"), "sketches")
+    sketches = stored(with_text_ids(docs).mapInPandas(
+        _sketches(shingle_words), "doc_id string, n_shingles long, set_hash binary, signature binary")
+        .withColumn("doc_id", F.col("doc_id").cast("long")), "sketches")
     sets = stored(sketches.where("n_shingles > 0").groupBy("set_hash").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"),
         F.first("signature").alias("signature")), "sets")

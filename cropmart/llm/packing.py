@@ -71,7 +71,8 @@ class WordEncoder:
 
     def _encode_word(self, word: bytes) -> bytes:
         letters = word.rstrip(b".,;:!?")
-        if letters.decode().isalpha():
+        # In lower case first: that splits İ into a letter and a dot.
+        if letters.decode().lower().isalpha():
             return self._encode_part(letters.lower()) + self._encode_part(word[len(letters):])
         return self._encode_part(word)
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropmart.llm.tables import id_remainder, read, stored
+from cropmart.llm.tables import id_remainder, read, stored, with_own_ids, with_text_ids
 
 END = ""
 #: Words with a place in the network's output, and size of their classes.
@@ -425,7 +425,6 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     model = learn(training, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     unit, other = np.log10(tokens + kinds + 1), len(model.counts) - 1
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def rare_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value.place
@@ -457,15 +456,15 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
         if ids:
             yield scored(ids, texts)
 
-    texts = docs.select("doc_id", "text")
-    rare = (texts.mapInPandas(rare_words, f"doc_id {id_type}, word string, times long")
+    texts = with_text_ids(docs)
+    rare = (texts.mapInPandas(rare_words, "doc_id string, word string, times long")
             .join(vocabulary, "word", "left").groupBy("doc_id")
             .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("known"),
                  F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("logs")))
     frequent = texts.mapInPandas(
-        frequent_words, f"doc_id {id_type}, n_tokens long, others long, base double, network double")
+        frequent_words, "doc_id string, n_tokens long, others long, base double, network double")
     logs = F.coalesce("logs", F.lit(0.0))
-    return frequent.join(rare, "doc_id", "left").select(
+    return with_own_ids(frequent.join(rare, "doc_id", "left"), docs).select(
         "doc_id", "n_tokens",
         (F.col("n_tokens") - F.col("others") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

@@ -29,6 +29,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_text_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` as text, and ``text``.
+
+    In pandas a NULL among integers turns all of them into doubles, which changes large ids.
+    """
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+
+
+def with_own_ids(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` with ``doc_id`` in the type that it has in ``docs``."""
+    return rows.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``: a stable split of the rows."""
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(divisor))

@@ -22,7 +22,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropmart.llm.tables import id_remainder, read, stored
+from cropmart.llm.near_dedup import near_duplicates
+from cropmart.llm.tables import id_remainder, read, stored, with_own_ids, with_text_ids
 
 #: Most labelled rows, in expectation, that the lexicon and the trees are fitted on.
 TRAINING_ROWS = 20_000
@@ -76,11 +77,13 @@ def _term_texts(candidates: frozenset[str] | None) -> Callable:
 def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
     """Terms of the bounded sample ``labelled`` (``text``, ``toxic``) that mark toxic texts.
 
-    Copies would make any of their words look telling.  Even edited copies mostly begin alike,
-    so of texts with the same beginning one is enough.
+    Copies would make any of their words look telling, so of near duplicates with the same
+    label only the text with the smallest id counts.
     """
-    labelled = labelled.withColumn("beginning", F.left("text", F.lit(60))).dropDuplicates(
-        ["beginning", "toxic"])
+    groups = near_duplicates(labelled).select("doc_id", "component_id")
+    labelled = stored(labelled.join(groups, "doc_id").groupBy("component_id", "toxic")
+                      .agg(F.min_by("text", "doc_id").alias("text")), "distinct-texts")
+
     def texts_with(toxic: int, candidates: frozenset[str] | None, least: int) -> dict[str, int]:
         counts = (labelled.where(F.col("toxic") == toxic).select("text")
                   .mapInPandas(_term_texts(candidates), "term string, texts long")
@@ -148,13 +151,16 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` (0 to 1) of every row of ``docs``, whole texts read."""
+        """``doc_id`` and ``score`` (0 to 1) of every row of ``docs``, repeated ones too.
+
+        Whole texts are read, however long; a NULL or empty one has a score as well.
+        """
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
-        raw = _raw_scores(self.trees, with_features(docs, self.lexicon, "doc_id"))
+        raw = _raw_scores(self.trees, with_features(with_text_ids(docs), self.lexicon, "doc_id"))
         calibrated = self.calibration.setPredictionCol("score").transform(raw)
-        return calibrated.select("doc_id", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))
-                                 .alias("score"))
+        return with_own_ids(calibrated, docs).select(
+            "doc_id", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
 
 
 def _raw_scores(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -169,7 +175,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     are used, chosen by a hash of the id.  If one of the classes is missing, the model
     gives every text the share of toxic labels, 0 without any label.
     """
-    labels = labels.where(F.col("toxic").isin(0, 1)).select(
+    labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select(
         F.col("doc_id"), F.col("toxic").cast("double").alias("toxic"))
     share = min(1.0, TRAINING_ROWS / max(labels.count(), 1))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
@@ -178,14 +184,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return ToxicityModel(frozenset(), float(counts.get(1.0, 0) > 0))
-    lexicon = learn_lexicon(labelled)
-    rows = stored(with_features(labelled, lexicon, "doc_id", "toxic"), "features")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4))
-    grown = rows.where(part > 0)
-    if grown.select("toxic").distinct().count() < 2 or rows.where(part == 0).isEmpty():
-        grown = calibration = rows
+    # A quarter calibrates the scores; neither the lexicon nor the trees learn from it.
+    aside = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
+    if labelled.where(~aside).select("toxic").distinct().count() < 2 or labelled.where(aside).isEmpty():
+        learned = calibrating = F.lit(True)
     else:
-        calibration = rows.where(part == 0)
+        learned, calibrating = ~aside, aside
+    lexicon = learn_lexicon(labelled.where(learned))
+    rows = stored(with_features(labelled, lexicon, "doc_id", "toxic"), "features")
+    grown, calibration = rows.where(learned), rows.where(calibrating)
     trees = GBTClassifier(labelCol="toxic", featuresCol="features", maxIter=15, maxDepth=3,
                           stepSize=0.3, seed=7).fit(grown)
     isotonic = IsotonicRegression(labelCol="toxic", featuresCol="raw").fit(

@@ -46,7 +46,7 @@ def test_changed_notices_and_odd_texts(make_docs):
     rng, texts = random.Random(2), [None, "", "\n. \n", "under the sun. " * 2000]
     for _, template in licences.TEMPLATES * 5:
         words = template.split()
-        for _ in range(rng.randint(0, 3)):
+        for _ in range(rng.randint(0, min(3, len(words) - 1))):
             words.insert(rng.randrange(len(words)), "new") if rng.random() < 0.5 else words.pop(
                 rng.randrange(len(words)))
         texts.append("Some text.\n" + " ".join(words) + ". More text")
@@ -67,3 +67,9 @@ def test_wrapped_and_embedded_notices():
         found = finder.find(f"/* Some file\n *\n{wrapped}.\n */\nint main() {{}}")
         assert [(n[0], n[1], n[2]) for n in found] == [(licence, 1.0, 2)], template
     assert finder.find("Copyright 2020 X, released under the MIT License") == [("MIT", 1.0, 0)]
+
+
+def test_large_ids_beside_a_missing_one(make_docs):
+    docs = make_docs([(2**60 + 1, "Licensed under CC BY 4.0"), (None, "Licensed under CC BY 4.0"), (3, None)]).coalesce(1)
+    rows = {(r.doc_id, r.licence) for r in licences.find_licences(docs).collect()}
+    assert rows == {(2**60 + 1, "CC-BY-4.0"), (None, "CC-BY-4.0"), (3, None)}

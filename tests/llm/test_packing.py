@@ -63,3 +63,12 @@ def test_multiset_is_the_fullest():
                 for ks in product(*[range(c + 1) for c in counts.values()])]
         assert all(chosen[n] <= counts[n] for n in chosen)
         assert sum(n * k for n, k in chosen.items()) == max(s for s in sums if s <= room)
+
+
+def test_dotted_capitals_before_punctuation(make_docs):
+    # Made-up words; İ becomes two characters in lower case, of which one is no letter.
+    chance = random.Random(9)
+    words = ["".join(chance.choices("İIıabÉ", k=chance.randrange(1, 6))) + chance.choice(["", ",", "!?", "."])
+             for _ in range(400)]
+    docs = make_docs(["BELEDİYESİ, " + " ".join(words)])
+    check_packing(docs, packing.pack(docs, definition()).collect(), packing.WINDOW)

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline as cp
 from cropmart.llm.tables import read, stored
 
@@ -28,9 +30,33 @@ def test_odd_rows(spark, make_docs):
     assert cp.pack_windows(spark, docs, "").count() == docs.count()
 
 
-def test_only_equal_texts_of_an_id_are_dropped(spark, make_docs):
-    # Made-up rows: a repeated one, ids with two texts, and rows without an id.
-    docs = make_docs([(9, "row"), (9, "row"), (9, "other"), (1, "same"), (2, "same"), (2, "own"),
-                      (None, "x"), (None, "y")])
-    kept = sorted((r.doc_id or 0, r.text) for r in cp.drop_copies(spark, docs, "").collect())
-    assert kept == [(0, "x"), (0, "y"), (1, "same"), (2, "own"), (9, "other"), (9, "row")]
+def test_rows_that_share_an_id(spark, make_docs):
+    # Made-up rows: repeated ones, ids with two texts, rows without an id, clashing columns.
+    near = " ".join(f"w{i}" for i in range(60))
+    docs = make_docs([(9, "row"), (9, "row"), (9, "other"), (1, "same"), (2, "same"), (2, "own"), (None, "x"),
+                      (None, "y"), (3, near), (4, near + " end"), (4, "apart")]).selectExpr(
+        "*", "7 AS left", "8 AS text_sha256", "9 AS kept")
+
+    def texts(rows):
+        assert rows.columns == docs.columns
+        assert {(r["left"], r.text_sha256, r.kept) for r in rows.collect()} == {(7, 8, 9)}
+        return sorted((r.doc_id or 0, r.text) for r in rows.collect())
+
+    copies = cp.drop_copies(spark, docs, "")
+    alone = [(0, "x"), (0, "y"), (1, "same"), (2, "own"), (3, near), (4, "apart"), (9, "other"), (9, "row")]
+    assert texts(copies) == sorted([*alone, (4, near + " end")])
+    assert texts(cp.drop_near_duplicates(spark, copies, "")) == alone
+    cut = texts(cp.cut_repeats(spark, copies, ""))
+    assert [row for row in cut if not row[1].endswith("end")] == alone and len(cut) == 9
+
+
+def test_toxic_text_of_a_shared_id(spark, make_docs, monkeypatch):
+    # Made-up scores: only the text with the word "bad" is rejected.
+    class Model:
+        def score(self, docs):
+            return docs.select("doc_id", F.col("text").contains("bad").cast("double").alias("score"))
+
+    monkeypatch.setattr(cp, "read", lambda *_: None)
+    monkeypatch.setattr(cp.toxicity, "fit", lambda *_: Model())
+    docs = make_docs([(1, "bad"), (1, "good"), (None, "bad"), (None, None)])
+    assert {r.text for r in cp.drop_toxic(spark, docs, "").collect()} == {"good", None}

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,3 +37,25 @@ def test_missing_classes(spark, make_docs):
     only = spark.createDataFrame([(0, 1), (0, 1)], "doc_id long, toxic int")
     assert {r.score for r in toxicity.fit(docs, only).score(docs).collect()} == {1.0}
     assert toxicity.fit(docs, only).score(make_docs([])).count() == 0
+
+
+def test_a_banner_on_all_texts_changes_little(spark, make_docs):
+    # Made-up texts: all begin with the same long banner; toxic ones hold one of few insults.
+    chance = random.Random(3)
+    banner = "Welcome to the village forum, please be kind to each other and read the rules first. "
+    word = lambda: "".join(chance.choice("bcdfgklmn") + chance.choice("aeiou") for _ in range(3))
+    clean = [word() for _ in range(400)]
+    insults = ["zorvik", "quaxel", "wexpot"]
+    texts, toxic = [], []
+    for i in range(480):
+        words = chance.choices(clean, k=40)
+        if i % 3 == 0:
+            words[5::9] = [chance.choice(insults) for _ in words[5::9]]
+        texts.append(banner + " ".join(words))
+        toxic.append(int(i % 3 == 0))
+    docs = make_docs([*texts, (None, texts[0]), (2**60 + 1, texts[1])])
+    labels = spark.createDataFrame(list(enumerate(toxic[:360])), "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.fit(docs, labels).score(docs).collect()}
+    right = [(scores[i] >= toxicity.REJECT_FROM) == bool(toxic[i]) for i in range(360, 480)]
+    assert sum(right) / len(right) >= 0.95
+    assert scores[None] == scores[0] and scores[2**60 + 1] == scores[1]
