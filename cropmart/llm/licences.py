@@ -127,7 +127,7 @@ class LicenceFinder:
                 self.holders[pair].append(len(self.templates))
             self.templates.append((licence, own))
             # A match holds ``ratio`` of these pairs, so one of any this many.
-            for pair in sorted(own)[:int(len(own) * (1 - self.ratio)) + 1]:
+            for pair in sorted(own)[:int(len(own) * (1 - self.ratio) + 1e-9) + 1]:
                 self.search.add_word(" ".join(pair), None)
         self.search.make_automaton()
 
