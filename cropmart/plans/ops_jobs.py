@@ -213,19 +213,18 @@ _NK3 = "date IS NULL OR region_name IS NULL OR product_name IS NULL"
 _OUT = "date IS NOT NULL AND (date < DATE '2020-01-01' OR date > DATE '2025-12-31')"
 _REG = "region_name IS NOT NULL AND region_name NOT IN (SELECT region_name FROM market_regions)"
 _PRO = "product_name IS NOT NULL AND product_name NOT IN (SELECT product_name FROM crop_catalog)"
-QUARANTINE_FEEDS_SQL = f"""{qj._TYPED}
-{_reason('tp', 'crop_prices', [('null_keys', _NK3), ('date_range', _OUT),
-                               ('region_conformance', _REG), ('product_conformance', _PRO),
-                               ('price_range', 'avg_price IS NULL OR avg_price < 5 OR avg_price > 500')])}
-UNION ALL
-{_reason('tw', 'weather_readings', [('null_keys', 'date IS NULL OR region_name IS NULL'),
-                                    ('date_range', _OUT), ('region_conformance', _REG),
-                                    ('temperature_range', 'temperature IS NULL OR temperature < 5 OR temperature > 40'),
-                                    ('rainfall_nonnegative', 'rainfall IS NULL OR rainfall < 0')])}
-UNION ALL
-{_reason('th', 'harvest_reports', [('null_keys', _NK3), ('date_range', _OUT),
-                                   ('region_conformance', _REG), ('product_conformance', _PRO),
-                                   ('quantity_minimum', 'quantity IS NULL OR quantity < 50')])}"""
+QUARANTINE_RULES_SQL = [
+    ("tp", "crop_prices", [("null_keys", _NK3), ("date_range", _OUT), ("region_conformance", _REG),
+                           ("product_conformance", _PRO),
+                           ("price_range", "avg_price IS NULL OR avg_price < 5 OR avg_price > 500")]),
+    ("tw", "weather_readings", [("null_keys", "date IS NULL OR region_name IS NULL"),
+                                ("date_range", _OUT), ("region_conformance", _REG),
+                                ("temperature_range", "temperature IS NULL OR temperature < 5 OR temperature > 40"),
+                                ("rainfall_nonnegative", "rainfall IS NULL OR rainfall < 0")]),
+    ("th", "harvest_reports", [("null_keys", _NK3), ("date_range", _OUT), ("region_conformance", _REG),
+                               ("product_conformance", _PRO),
+                               ("quantity_minimum", "quantity IS NULL OR quantity < 50")])]
+QUARANTINE_FEEDS_SQL = qj._TYPED + " UNION ALL ".join(_reason(*feed) for feed in QUARANTINE_RULES_SQL)
 UPSERT_LATEST_PRICES_SQL = f"""WITH sp AS ({q.STAGED_PRICES})
 SELECT date, product_name, region_name,
        arg_max(avg_price, (received_at, avg_price)) AS avg_price, max(received_at) AS received_at
