@@ -60,6 +60,10 @@ class Pieces:
             elif not (processor.is_control(i) or processor.is_unknown(i)):
                 pieces[piece.encode()] = i
                 self.text[i] = piece.replace(SPACE, " ").encode()
+        spelt = [self.text.get(i, b"") for i in range(size)]
+        self.spelling = np.frombuffer(b"".join(spelt), np.uint8)
+        self.lengths = np.fromiter(map(len, spelt), np.int32, size)
+        self.begins = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
         # Beginnings that go on come first: only they need a row of next nodes.
         inner = sorted({piece[:n] for piece in pieces for n in range(len(piece))})
         nodes = {part: i for i, part in enumerate(inner)}
@@ -78,8 +82,11 @@ class Pieces:
 
     def decode(self, ids: bytes) -> str:
         """The text that the pieces spell, without the space that encoding puts first."""
-        text = b"".join(map(self.text.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return text.decode("utf-8", "replace")[1:]
+        ids = np.frombuffer(ids, "<u4")
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.begins[ids] - ends + lengths, lengths) + np.arange(lengths.sum())
+        return self.spelling[places].tobytes().decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)
@@ -323,13 +330,15 @@ def _groups(pieces: Pieces, batches: Iterable[pd.DataFrame]) -> Iterator[tuple[l
         yield ids, texts
 
 
-def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed: int = 0) -> DataFrame:
+def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed: int = 0,
+                         with_text: bool = False) -> DataFrame:
     """``k`` distinct random segmentations of every whole text of ``docs`` (``doc_id``, ``text``).
 
     The randomness of a row depends on ``seed`` and its ``doc_id`` alone.  A NULL or empty text
     has one segmentation, without pieces; a text with fewer than ``k`` gives all of them.
     Returns ``doc_id, rank, ids`` (little-endian unsigned 32-bit), ``log_probability`` and
     ``inclusion``, the chance that the segmentation's key passes the first key not taken.
+    ``with_text`` adds the ``text`` that ``ids`` decode to, as :func:`decoded` does for stored rows.
     """
     def segment(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = known_pieces(model)
@@ -337,7 +346,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed:
             rows, size = [], 0
             for doc_id, found in zip(ids, samples(pieces, texts, [f"{seed} {i}" for i in ids], k)):
                 for rank, one in enumerate(found, 1):
-                    rows.append((doc_id, rank, *one))
+                    rows.append((doc_id, rank, *one, pieces.decode(one[0])) if with_text else (doc_id, rank, *one))
                     size += len(one[0])
                 if size > 16_000_000:
                     yield pd.DataFrame(rows, columns=names)
@@ -345,9 +354,11 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed:
             if rows:
                 yield pd.DataFrame(rows, columns=names)
 
-    names = ["doc_id", "rank", "ids", "log_probability", "inclusion"]
-    return with_own_ids(with_text_ids(docs).mapInPandas(
-        segment, "doc_id string, rank int, ids binary, log_probability double, inclusion double"), docs)
+    schema = "doc_id string, rank int, ids binary, log_probability double, inclusion double"
+    if with_text:
+        schema += ", text string"
+    names = [field.split()[0] for field in schema.split(", ")]
+    return with_own_ids(with_text_ids(docs).mapInPandas(segment, schema), docs)
 
 
 def decoded(segmented: DataFrame, model: bytes) -> DataFrame:
@@ -364,11 +375,13 @@ def decoded(segmented: DataFrame, model: bytes) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two segmentations of every text of ``documents``, ids given by their number and checksum.
+    """Two segmentations of every text of ``documents`` and the texts that they decode to.
 
+    Ids are given by their number and checksum, decoded texts by their length and checksum.
     Uses ``piece_bpe_32k.model`` of the folder ``TOKENIZER_DIR``.
     """
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    return sample_segmentations(read(spark, source_dir, "documents"), model).select(
+    return sample_segmentations(read(spark, source_dir, "documents"), model, with_text=True).select(
         "doc_id", "rank", (F.octet_length("ids") / 4).cast("int").alias("n_pieces"),
-        F.crc32("ids").alias("ids_crc32"), "log_probability", "inclusion")
+        F.crc32("ids").alias("ids_crc32"), "log_probability", "inclusion",
+        F.char_length("text").alias("n_chars"), F.crc32("text").alias("text_crc32"))

@@ -1,5 +1,6 @@
 import math
 import os
+import zlib
 from collections import Counter
 from itertools import permutations
 from pathlib import Path
@@ -35,6 +36,16 @@ def test_odd_texts(make_docs, model):
     assert subwords.sample_segmentations(make_docs([]), model).count() == 0
 
 
+def test_every_segmentation_of_a_document_is_decoded(spark, make_docs, model, tmp_path):
+    # Made-up texts.
+    texts = [None, "", "two  words\n", "é漢\U0001F600 x", "a longer text, cut in many ways"]
+    make_docs(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = subwords.document_segmentations(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.n_chars, r.text_crc32) for r in found} == {
+        (i, len(t or ""), zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+    assert Counter(r.doc_id for r in found) == {0: 1, 1: 1, 2: 2, 3: 2, 4: 2}
+
+
 def every_segmentation(pieces, word):
     """All ways to spell ``word`` and their weights, by plain recursion over the model's pieces."""
     own = {text.replace(b" ", subwords.SPACE.encode()): i for i, text in pieces.text.items()
