@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropmart.functions import surrogate_key
-from cropmart.operators.common import left_join, run_stamp
+from cropmart.operators.common import NULL_SALT, left_join, run_stamp, spread_null_keys
 
 FACT_COLUMNS = ["fact_id", "date", "product_name", "region_name", "avg_price",
                 "quantity", "temperature", "rainfall", "loaded_at"]
 
+# The keys of both joins, so that price rows are shuffled once for the two.
+REGION_DAY = ["date", "region_name"]
+
 
 def attach_weather(prices: DataFrame, weather: DataFrame) -> DataFrame:
     """Each price row with every weather reading of its date and region.
@@ -21,7 +24,7 @@ def attach_weather(prices: DataFrame, weather: DataFrame) -> DataFrame:
     row without a reading keeps NULL weather; repeated readings multiply it.
     """
     w = weather.select("date", "region_name", "temperature", "rainfall")
-    return left_join(prices, w, ["date", "region_name"])
+    return left_join(prices, w, REGION_DAY)
 
 
 def attach_production(prices: DataFrame, production: DataFrame,
@@ -31,9 +34,12 @@ def attach_production(prices: DataFrame, production: DataFrame,
     An unmatched or NULL quantity becomes ``fill`` (NULL when ``fill`` is
     None).  Production rows without a price row are not kept.
     """
-    h = production.select("date", "product_name", "region_name",
+    h = production.select("date", "region_name", F.col("product_name").alias("__product"),
                           F.col("quantity").alias("__quantity"))
-    joined = left_join(prices, h, ["date", "product_name", "region_name"])
+    # Equality written as a range: as a join key the product would call for another
+    # shuffle of the prices, while a region has only its few products to compare on a day.
+    same_product = F.col("product_name").between(F.col("__product"), F.col("__product"))
+    joined = left_join(prices, h, REGION_DAY, same_product).drop("__product")
     qty = F.col("__quantity")
     if fill is not None:
         qty = F.coalesce(qty, F.lit(fill).cast("int"))
@@ -48,7 +54,8 @@ def build_fact(prices: DataFrame, weather: DataFrame, production: DataFrame,
     ``fill_quantity=None`` keeps quantity NULL on days without a snapshot,
     which is what the star schema needs.
     """
-    p = prices.select("date", "product_name", "region_name", "avg_price")
+    p = spread_null_keys(prices.select("date", "product_name", "region_name", "avg_price"), REGION_DAY)
+    p = p.repartition(*REGION_DAY, NULL_SALT)
     fact = attach_production(attach_weather(p, weather), production, fill_quantity)
     return fact.select(
         surrogate_key(F.col("date"), F.col("product_name"), F.col("region_name")).alias("fact_id"),

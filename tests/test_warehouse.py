@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from cropmart.operators.warehouse import build_fact
 from cropmart.plans import warehouse_jobs as wj
 from tests.conftest import assert_same
 
+DAY = dt.date(2023, 6, 15)
+
 
 def test_staged_prices(spark, sf_dir, duck):
     assert_same(wj.staged_prices(spark, sf_dir), duck, wj.STAGED_PRICES_SQL,
@@ -59,3 +65,30 @@ def test_views_answer_sql(spark, small_dir):
             .agg(F.sum("record_count").alias("n")).collect())
     assert sorted(got) == sorted(want)
     assert spark.sql("SELECT count(*) FROM t_star_rows").first()[0] == w.star.count()
+
+
+def test_fact_shuffles_every_feed_once(spark, capsys):
+    prices = spark.createDataFrame(
+        [(DAY, "Maize", "Nairo", Decimal("10.0000")), (DAY, "Beans", "Nairo", Decimal("20.0000")),
+         (DAY, None, "Nairo", Decimal("30.0000")), (None, "Maize", None, Decimal("40.0000"))],
+        "date date, product_name string, region_name string, avg_price decimal(18,4)")
+    weather = spark.createDataFrame(
+        [(DAY, "Nairo", Decimal("20.0000"), Decimal("1.0000"))],
+        "date date, region_name string, temperature decimal(18,4), rainfall decimal(18,4)")
+    harvests = spark.createDataFrame(
+        [(DAY, "Maize", "Nairo", 70), (DAY, "Maize", "Nairo", 80), (DAY, None, "Nairo", 90)],
+        "date date, product_name string, region_name string, quantity int")
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    earlier = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    try:
+        fact = build_fact(prices, weather, harvests, fill_quantity=None)
+        fact.explain()
+        rows = fact.select("avg_price", "quantity", "temperature").collect()
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+    assert sorted((int(r.avg_price), r.quantity or 0, int(r.temperature or 0)) for r in rows) == [
+        (10, 70, 20), (10, 80, 20), (20, 0, 20), (30, 0, 20), (40, 0, 0)]
