@@ -60,20 +60,18 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
     A character that the cut splits is removed whole.  Untouched texts stay as they are.
     """
-    rows = _by_row(docs)
-    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = repeats.remove_repeats(_texts(rows)).where("n_removed > 0").select(
-        F.col("doc_id").alias(ROW), kept.alias("__left"))
+    others = [name for name in docs.columns if name != "text"]
+    rows = _by_row(docs).select(F.col(ROW).alias("doc_id"), "text", F.struct(*others).alias("others"))
+    cut = F.col("n_removed") > 0
+    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
 
     def column(name: str) -> Column:
         if name == "text":
-            return F.coalesce("__left", "text").alias(name)
-        if name == "n_chars":
-            return F.when(F.col("__left").isNull(), F.col(name)).otherwise(
-                F.length("__left").cast("long")).alias(name)
-        return F.col(name)
+            return F.when(cut, left).otherwise(F.col("text")).alias(name)
+        own = F.col("others")[name]
+        return (F.when(cut, F.length(left).cast("long")).otherwise(own) if name == "n_chars" else own).alias(name)
 
-    return rows.join(cut, ROW, "left").select(*map(column, docs.columns))
+    return repeats.remove_repeats(rows, "others").select(*map(column, docs.columns))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

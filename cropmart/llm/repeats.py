@@ -21,8 +21,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cropmart.llm.runs import starts_of, whole_runs
 from cropmart.llm.tables import read, stored
@@ -262,25 +264,30 @@ def _cut_pieces(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "piece": pieces})
 
 
-def _without_repeats(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the repeated windows out of each text; columns after the first four pass as they are."""
     for batch in batches:
         rows = []
-        for text, starts, windows in zip(batch["text"], batch["starts"], batch["windows"]):
-            data = _bytes_of(text)
-            if starts is None or not len(starts):
+        for text, starts, windows in zip(*[batch[c] for c in ("text", "starts", "windows")]):
+            data = _bytes_of(text.as_py())
+            if not starts.is_valid or not len(starts):
                 rows.append((len(data), 0, 0, data.tobytes()))
                 continue
+            starts, windows = (x.values.to_numpy() for x in (starts, windows))
             change = np.zeros(len(data) + 1, np.int32)
             np.add.at(change, starts, 1)
-            np.add.at(change, np.asarray(starts) + windows + LENGTH - 1, -1)
+            np.add.at(change, starts + windows + LENGTH - 1, -1)
             removed = np.cumsum(change[:-1]) > 0
             spans = removed[0] + np.count_nonzero(removed[1:] & ~removed[:-1])
-            rows.append((len(data), removed.sum(), spans, data[~removed].tobytes()))
-        yield batch[["doc_id"]].assign(**dict(zip(("n_bytes", "n_removed", "n_spans", "kept"),
-                                                  zip(*rows))))
+            rows.append((len(data), int(removed.sum()), int(spans), data[~removed].tobytes()))
+        if rows:
+            found = [pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 3, pa.binary()))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *found, *batch.columns[4:]],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[4:]])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: str | None = None) -> DataFrame:
     """Cut every byte out of ``docs`` that lies in a repeated string of ``LENGTH`` bytes.
 
     ``docs`` has an integer ``doc_id``, not NULL, and a ``text``, read as UTF-8 (NULL as empty);
@@ -288,7 +295,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     they are repeated is judged on the input, not on what is left.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (maximal removed runs) and ``kept``, the
-    remaining bytes.
+    remaining bytes.  The column ``carried``, if named, follows with ``text``: what else a caller
+    needs of a row comes along, and no text has to be shuffled again to be joined to it.
     """
     texts = docs.select("doc_id", "text")
     segment = "doc_id long, anchor long, content long, start long, windows long"
@@ -315,8 +323,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeats = (shared.where("whole").select("doc_id", "start", "windows").union(merged)
                .groupBy("doc_id").agg(F.collect_list("start").alias("starts"),
                                       F.collect_list("windows").alias("windows")))
-    return texts.join(repeats, "doc_id", "left").mapInPandas(
-        _without_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    result = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rest = []
+    if carried is not None:
+        rest = [F.col("text").alias("original"), F.col(carried)]
+        result = result.add("text", "string").add(docs.schema[carried])
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *([carried] if carried else []))
+    return rows.join(repeats, "doc_id", "left").select("doc_id", "text", "starts", "windows", *rest).mapInArrow(
+        _without_repeats, result)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,3 +60,15 @@ def test_toxic_text_of_a_shared_id(spark, make_docs, monkeypatch):
     monkeypatch.setattr(cp.toxicity, "fit", lambda *_: Model())
     docs = make_docs([(1, "bad"), (1, "good"), (None, "bad"), (None, None)])
     assert {r.text for r in cp.drop_toxic(spark, docs, "").collect()} == {"good", None}
+
+
+def test_cut_texts_are_shuffled_with_their_rows(make_docs, capsys):
+    # Made-up texts with one repeated passage; large and missing numbers stay as they are.
+    passage = "".join(f"{i:03}" for i in range(60))
+    docs = make_docs([passage, "b " + passage, None]).selectExpr(
+        "*", "IF(doc_id = 2, NULL, 9007199254740993 + doc_id) AS number")
+    cut = cp.cut_repeats(None, docs, "")
+    cut.explain()
+    assert capsys.readouterr().out.count("Join") == 2  # to cut pieces out, and to cut the texts
+    assert sorted((r.doc_id, r.text, r.number) for r in cut.collect()) == [
+        (0, passage, 9007199254740993), (1, "b ", 9007199254740994), (2, None, None)]
