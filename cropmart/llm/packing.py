@@ -13,6 +13,7 @@ multiset still leaves a gap, one waiting piece is cut to fit.
 from __future__ import annotations
 
 import os
+import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -35,6 +36,12 @@ POOL_TOKENS = 4_000_000
 WORD_MEMORY = 400_000
 SLICE = 1_000_000
 OUTPUT_BYTES = 8_000_000
+#: Marks that the tokenizer splits from the letters before them.  An apostrophe may begin an ending.
+PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: Up to here every lower-case letter is its own normal form.
+LAST_LATIN = "\u024f"
+#: Byte-level merges read a byte above 0x7F as a printable sign: itself, or one from U+0122 on.
+BYTE_SIGNS = {b: 0x100 + 33 + i for i, b in enumerate([*range(0x7F, 0xA1), 0xAD])}
 
 PIECES = ("doc_id {id}, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -45,13 +52,16 @@ class WordEncoder:
 
     The tokenizer must fold case and split letters from punctuation, as CLIP's does.
     Texts repeat their words, so the letters of each word are encoded once and
-    remembered, whatever their case and the punctuation after them.
+    remembered, whatever their case and the punctuation after them.  When the memory is
+    half full its older half is forgotten, except for the words met since.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[bytes, bytes] = {}
+        self.older_known: dict[bytes, bytes] = {}
+        self.older_parts: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -61,31 +71,44 @@ class WordEncoder:
             while end < len(data) and data[end] not in b" \t\n\r\x0b\x0c":
                 end += 1
             words = data[at:end].split()
-            if len(self.known) > WORD_MEMORY:
-                self.known.clear()
+            if len(self.known) > WORD_MEMORY // 2:
+                self.older_known, self.known = self.known, {}
             for word in set(words).difference(self.known):
-                self.known[word] = self._encode_word(word)
+                self.known[word] = self.older_known.get(word) or self._encode_word(word)
             ids += b"".join(map(self.known.__getitem__, words))
             at = end
         return bytes(ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        letters = word.rstrip(b".,;:!?")
-        # In lower case first: that splits İ into a letter and a dot.
-        if letters.decode().lower().isalpha():
-            return self._encode_part(letters.lower()) + self._encode_part(word[len(letters):])
-        return self._encode_part(word)
+        letters = word.rstrip(PUNCTUATION)
+        if letters.isalpha():
+            lower = letters.lower()
+        else:
+            # In lower case first: that splits İ into a letter and a dot.
+            text = letters.decode().lower()
+            if not text.isalpha():
+                return self._encode_part(word)
+            # Beyond Latin, case can depend on the place in a word; the tokenizer has its own rule.
+            lower = text.encode() if max(text) <= LAST_LATIN else letters.lower()
+        ids = self.parts.get(lower) or self._encode_part(lower)
+        return ids if len(letters) == len(word) else ids + self._encode_part(word[len(letters):])
 
     def _encode_part(self, part: bytes) -> bytes:
-        if part not in self.parts:
-            if len(self.parts) > WORD_MEMORY:
-                self.parts.clear()
-            if part.isalpha() and part.islower():  # plain letters: no rule but the merges applies
-                ids = [t.id for t in self.tokenizer.model.tokenize(part.decode())]
-            else:
-                ids = self.tokenizer.encode(part.decode(), add_special_tokens=False).ids
-            self.parts[part] = b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
-        return self.parts[part]
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) > WORD_MEMORY // 2:
+                self.older_parts, self.parts = self.parts, {}
+            ids = self.parts[part] = self.older_parts.get(part) or self._new_part(part)
+        return ids
+
+    def _new_part(self, part: bytes) -> bytes:
+        text = part.decode()
+        if text.isalpha() and text.islower() and max(text) <= LAST_LATIN:  # no rule but the merges applies
+            signs = text if text.isascii() else part.decode("latin-1").translate(BYTE_SIGNS)
+            ids = [t.id for t in self.tokenizer.model.tokenize(signs)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -72,3 +72,30 @@ def test_dotted_capitals_before_punctuation(make_docs):
              for _ in range(400)]
     docs = make_docs(["BELEDİYESİ, " + " ".join(words)])
     check_packing(docs, packing.pack(docs, definition()).collect(), packing.WINDOW)
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    # Made-up words: two frequent ones among many that never come again.
+    monkeypatch.setattr(packing, "WORD_MEMORY", 40)
+    encoder, tokenizer = packing.WordEncoder(definition()), Tokenizer.from_str(definition())
+    asked = []
+
+    class Counting:
+        model = property(lambda self: self)
+
+        def tokenize(self, word):
+            asked.append(word)
+            return tokenizer.model.tokenize(word)
+
+        def encode(self, word, **options):
+            asked.append(word)
+            return tokenizer.encode(word, **options)
+
+    encoder.tokenizer = Counting()
+    letters = "abcdefghij"
+    for i in range(300):
+        rare = "".join(letters[int(d)] for d in f"{i:04}")
+        text = f"often {rare}*** École, {rare} déjà"
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(
+            text, add_special_tokens=False).ids
+    assert asked.count("often") == 1 and len(asked) < 310
