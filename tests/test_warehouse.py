@@ -67,6 +67,26 @@ def test_views_answer_sql(spark, small_dir):
     assert spark.sql("SELECT count(*) FROM t_star_rows").first()[0] == w.star.count()
 
 
+def test_a_month_of_a_region_stays_together(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    days = spark.range(31).select(F.expr("date_add(date'2021-03-01', int(id))").alias("date"),
+                                  F.lit("Nairo").alias("region_name"), F.lit("Maize").alias("product_name"))
+    price = F.lit(Decimal("10.0000"))
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = build_fact(days.withColumn("avg_price", price),
+                          days.withColumn("temperature", price + F.day("date")).withColumn("rainfall", price),
+                          days.withColumn("quantity", F.day("date"))).select(
+            F.spark_partition_id().alias("task"), F.day("date").alias("day"), "quantity", "temperature").collect()
+    finally:
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sorted((r.day, r.quantity, int(r.temperature)) for r in rows) == [(d, d, d + 10) for d in range(1, 32)]
+    assert len({r.task for r in rows}) == 1
+
+
 def test_fact_shuffles_every_feed_once(spark, capsys):
     prices = spark.createDataFrame(
         [(DAY, "Maize", "Nairo", Decimal("10.0000")), (DAY, "Beans", "Nairo", Decimal("20.0000")),
